@@ -166,9 +166,12 @@ def curation_funnel(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE) -> Data
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # curation operators return; the tests compare the operators with it.
 
-# One row per post: copies removed, pairs padded with nulls, best pair chosen.
-BEST_PAIR_SQL = """
-WITH p AS (SELECT DISTINCT ON (post_id) * FROM posts),
+
+
+def best_pair_sql(table: str = "posts") -> str:
+    """One row per post: copies removed, pairs padded with nulls, best pair chosen."""
+    return f"""
+WITH p AS (SELECT DISTINCT ON (post_id) * FROM {table}),
 pairs AS (
   SELECT post_id, answers_scores[i] AS s, answers[i] AS a FROM (
     SELECT post_id, answers, answers_scores,
@@ -186,6 +189,9 @@ SELECT p.*, b.answer_body, b.best_score, coalesce(b.best_score, -1) AS score,
 FROM p LEFT JOIN best b USING (post_id)
 """
 
+
+BEST_PAIR_SQL = best_pair_sql("posts")
+
 BEST_ANSWER_SQL = f"""
 WITH w AS ({BEST_PAIR_SQL})
 SELECT post_id, answer_body AS best_answer, best_score FROM w
@@ -212,14 +218,18 @@ WHERE title IS NOT NULL AND trim(title, ' ') <> ''
   AND answer_body IS NOT NULL AND trim(answer_body, ' ') <> ''
 """
 
-CLEAN_POSTS_SQL = f"""
-WITH w AS ({BEST_PAIR_SQL})
+def clean_posts_sql(table: str = "posts") -> str:
+    return f"""
+WITH w AS ({best_pair_sql(table)})
 SELECT post_id, title, question_body, answer_body, score, tags FROM w
 WHERE len(answers) > 0 AND score > 10
   AND title IS NOT NULL AND trim(title, ' ') <> ''
   AND answer_body IS NOT NULL AND trim(answer_body, ' ') <> ''
 """
 
+
+CLEAN_POSTS_SQL = clean_posts_sql("posts")
+
 CURATION_FUNNEL_SQL = f"""
 WITH w AS ({BEST_PAIR_SQL}),
 r AS (

@@ -81,3 +81,69 @@ def assign_eval_batches(head: DataFrame, size: int = 4) -> DataFrame:
     return head.withColumn("batch_no", (F.col("row_no") / F.lit(size)).cast("int")).withColumn(
         "pos_in_batch", (F.col("row_no") % F.lit(size)).cast("int")
     )
+
+
+# Reference SQL (DuckDB) for the stored-example operators.  The white space
+# removed at the ends is the 29 code points of Python's str.strip().
+
+def _ws_literal() -> str:
+    from sftforge.functions.text import PY_WHITESPACE
+
+    return "'" + PY_WHITESPACE.replace("'", "''") + "'"
+
+
+def parsed_text_sql(instruction: str = DEFAULT_INSTRUCTION) -> str:
+    ws = _ws_literal()
+    return f"""
+    WITH c AS (SELECT split, part_file, line_no,
+                      trim(replace(replace(text, '<s>', ''), '</s>', ''), {ws}) AS clean_text
+               FROM examples),
+    o AS (SELECT *, strpos(clean_text, '[INST]') AS oi FROM c),
+    a AS (SELECT *, CASE WHEN oi > 0 THEN substr(clean_text, oi + 6) END AS after FROM o),
+    m AS (SELECT *, strpos(after, '[/INST]') AS ci FROM a),
+    p AS (SELECT split, part_file, line_no, clean_text,
+                 coalesce(oi > 0 AND ci > 0, false) AS matched,
+                 CASE WHEN oi > 0 AND ci > 0 THEN trim(substr(after, 1, ci - 1), {ws}) END AS question,
+                 CASE WHEN oi > 0 AND ci > 0 THEN trim(substr(after, ci + 7), {ws}) END AS answer
+          FROM m)
+    SELECT *, CASE WHEN matched THEN '### Instruction:' || chr(10) || '{instruction}' || chr(10) || chr(10)
+                   || '### Question:' || chr(10) || question || chr(10) || chr(10)
+                   || '### Answer:' || chr(10) || answer ELSE '' END AS prompt
+    FROM p
+    """
+
+
+PARSED_TEXT_SQL = parsed_text_sql()
+STRIP_SENTINELS_SQL = f"SELECT split, part_file, line_no, clean_text FROM ({PARSED_TEXT_SQL})"
+PARSE_INSTRUCTION_TEXT_SQL = (
+    f"SELECT split, part_file, line_no, matched, question, answer FROM ({PARSED_TEXT_SQL})"
+)
+FORMAT_TRAINING_PROMPT_SQL = f"SELECT split, part_file, line_no, prompt FROM ({PARSED_TEXT_SQL})"
+DROP_UNPARSED_SQL = f"SELECT * FROM ({FORMAT_TRAINING_PROMPT_SQL}) WHERE prompt <> ''"
+DATASET_OVERVIEW_SQL = f"""
+WITH p AS ({FORMAT_TRAINING_PROMPT_SQL}),
+f AS (SELECT split, prompt,
+             row_number() OVER (PARTITION BY split ORDER BY part_file, line_no) AS rn
+      FROM p WHERE prompt <> '')
+SELECT s.split, s.n_examples, s.n_parsed, f.prompt AS first_prompt
+FROM (SELECT split, count(*) AS n_examples, count(*) FILTER (WHERE prompt <> '') AS n_parsed
+      FROM p GROUP BY split) s
+LEFT JOIN (SELECT split, prompt FROM f WHERE rn = 1) f USING (split)
+"""
+
+
+def eval_head_sql(n: int = DEFAULT_EVAL_ROWS) -> str:
+    return f"""
+    SELECT * FROM (
+      SELECT split, (row_number() OVER (PARTITION BY split ORDER BY part_file, line_no) - 1)::INT AS row_no,
+             part_file, line_no, prompt
+      FROM ({DROP_UNPARSED_SQL}) WHERE split IN ('validation', 'test'))
+    WHERE row_no < {n}
+    """
+
+
+EVAL_HEAD_SQL = eval_head_sql()
+ASSIGN_EVAL_BATCHES_SQL = f"""
+SELECT split, row_no, (row_no // 4)::INT AS batch_no, (row_no % 4)::INT AS pos_in_batch
+FROM ({EVAL_HEAD_SQL})
+"""

@@ -112,3 +112,13 @@ def bucketed_rank(
         .withColumn(name, (F.col("_offset") + F.row_number().over(w) - 1).cast("long"))
         .drop("_bucket", "_offset")
     )
+
+
+def unit_draw_sql(key: str, salt: str, seed: int = 42) -> str:
+    """DuckDB form of :func:`sftforge.functions.hashing.unit_draw`."""
+    return f"(('0x' || substr(md5('{seed}:{salt}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+
+
+def split_label_sql(key: str, seed: int = 42) -> str:
+    u = unit_draw_sql(key, "split", seed)
+    return f"CASE WHEN {u} < 0.8 THEN 'train' WHEN {u} < 0.9 THEN 'validation' ELSE 'test' END"

@@ -133,3 +133,115 @@ def prepare_corpus(
         examples_dir=examples_dir,
         sample_dir=sample_dir,
     )
+
+
+# Reference SQL (DuckDB) for the preparation job and its parts.
+
+
+def instruction_text_sql(t: str = "") -> str:
+    p = f"{t}." if t else ""
+    return (
+        f"'<s>[INST] ' || trim({p}title, ' ') || chr(10) || chr(10) || trim({p}question_body, ' ')"
+        f" || ' [/INST] ' || trim({p}answer_body, ' ') || ' </s>'"
+    )
+
+
+def combined_posts_sql() -> str:
+    """The two dumps as one table with tag arrays, copies removed."""
+    from sftforge.operators.tags import PARSE_TAG_STRINGS_SQL
+
+    return f"""
+    SELECT * FROM (SELECT DISTINCT ON (post_id) post_id, 'posts' AS source, title, question, answers,
+            answers_scores, tags, question_score, created_at FROM posts)
+    UNION ALL
+    SELECT l.post_id, 'posts_legacy' AS source, l.title, l.question, l.answers, l.answers_scores,
+           t.tag_list AS tags, l.question_score, l.created_at
+    FROM (SELECT DISTINCT ON (post_id) * FROM posts_legacy) l
+    JOIN ({PARSE_TAG_STRINGS_SQL}) t USING (post_id)
+    """
+
+
+def prepared_sql(table: str = "posts", tags: str = "array", threshold: int = 100_000, n: int = 100_000) -> str:
+    """Rows of the preparation job; ``tags`` is ``array`` or ``string``."""
+    from sftforge.operators.curate import clean_posts_sql
+    from sftforge.operators.sampling import split_label_sql, unit_draw_sql
+    from sftforge.operators.tags import select_scope_sql, top_tag_sql
+
+    clean = clean_posts_sql(table)
+    if tags == "array":
+        scoped = select_scope_sql(clean, threshold)
+    else:
+        parsed = f"""
+        SELECT c.* EXCLUDE (tags), c.tags AS raw_tags,
+               string_split(replace(regexp_replace(regexp_replace(coalesce(c.tags, ''), '^<', ''), '>$', ''),
+                                    '><', '|'), '|') AS tags
+        FROM ({clean}) c"""
+        scoped = f"""
+        WITH c AS ({parsed}), top AS ({top_tag_sql(parsed)}),
+        d AS (SELECT (SELECT tag FROM top) AS top_tag,
+                     coalesce((SELECT n_occurrences FROM top) >= {threshold}, false) AS use_tag)
+        SELECT c.*, CASE WHEN d.use_tag THEN 'tag_' || d.top_tag ELSE 'all' END AS scope
+        FROM c, d
+        WHERE NOT d.use_tag OR contains(lower(coalesce(c.raw_tags, '')), lower(d.top_tag))"""
+    return f"""
+    WITH s AS ({scoped}),
+    t AS (SELECT post_id, scope, score, tags, {instruction_text_sql()} AS text,
+                 {unit_draw_sql('post_id', 'sample')} AS u FROM s),
+    k AS (SELECT * FROM t ORDER BY u, post_id LIMIT {n})
+    SELECT post_id, scope, {split_label_sql('post_id')} AS split, score,
+           length(text)::INT AS text_length, text,
+           {'len(tags)' if tags == 'array' else "len(list_filter(tags, lambda x: x IS NOT NULL AND trim(x, ' ') <> ''))"}::INT AS n_tags
+    FROM k
+    """
+
+
+def five_number_sql(values_sql: str, column: str) -> str:
+    """min, discrete quartiles (value at rank ceil(q·N)) and max of a column."""
+    return f"""
+    WITH v AS (SELECT CAST({column} AS DOUBLE) AS v FROM ({values_sql}) WHERE {column} IS NOT NULL),
+    r AS (SELECT v, row_number() OVER (ORDER BY v) AS rn, count(*) OVER () AS n FROM v),
+    a AS (SELECT min(v) AS mn,
+                 min(v) FILTER (WHERE rn >= ceil(0.25 * n)) AS q1,
+                 min(v) FILTER (WHERE rn >= ceil(0.5 * n)) AS q2,
+                 min(v) FILTER (WHERE rn >= ceil(0.75 * n)) AS q3,
+                 max(v) AS mx FROM r)
+    SELECT * FROM (
+      SELECT 'min' AS stat, mn AS value FROM a UNION ALL SELECT '25%', q1 FROM a
+      UNION ALL SELECT '50%', q2 FROM a UNION ALL SELECT '75%', q3 FROM a
+      UNION ALL SELECT 'max', mx FROM a) WHERE value IS NOT NULL
+    """
+
+
+def _text_sql() -> str:
+    from sftforge.operators.curate import CLEAN_POSTS_SQL
+
+    return f"SELECT post_id, {instruction_text_sql()} AS text FROM ({CLEAN_POSTS_SQL})"
+
+
+FORMAT_INSTRUCTION_TEXT_SQL = _text_sql()
+INSTRUCTION_TEXT_LENGTH_SQL = (
+    f"SELECT post_id, length(text)::INT AS text_length FROM ({FORMAT_INSTRUCTION_TEXT_SQL})"
+)
+PREPARE_TRAINING_CORPUS_SQL = prepared_sql("posts", "array")
+PREPARE_TRAINING_CORPUS_TAG_STRING_SQL = prepared_sql("posts_legacy", "string")
+PREPARE_CORPUS_FROM_BOTH_DUMPS_SQL = prepared_sql(f"({combined_posts_sql()})", "array")
+LENGTH_DISTRIBUTION_SQL = five_number_sql(PREPARE_TRAINING_CORPUS_SQL, "text_length")
+CHOSEN_SCORE_DISTRIBUTION_SQL = five_number_sql(PREPARE_TRAINING_CORPUS_SQL, "score")
+TAGS_PER_POST_DISTRIBUTION_SQL = five_number_sql(PREPARE_TRAINING_CORPUS_SQL, "n_tags")
+SPLIT_DISTRIBUTION_SQL = (
+    f"SELECT split, count(*) AS n_examples FROM ({PREPARE_TRAINING_CORPUS_SQL}) GROUP BY split"
+)
+
+
+def _sample_sqls() -> tuple[str, str]:
+    from sftforge.operators.curate import CLEAN_POSTS_SQL
+    from sftforge.operators.sampling import split_label_sql, unit_draw_sql
+
+    sample = f"""
+    SELECT post_id, {unit_draw_sql('post_id', 'sample')} AS draw FROM ({CLEAN_POSTS_SQL})
+    ORDER BY draw, post_id LIMIT 100000"""
+    splits = f"SELECT post_id, {split_label_sql('post_id')} AS split FROM ({CLEAN_POSTS_SQL})"
+    return sample, splits
+
+
+SAMPLE_POSTS_SQL, ASSIGN_SPLITS_SQL = _sample_sqls()

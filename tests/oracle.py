@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -39,6 +40,10 @@ def _norm(v):
         pass
     if hasattr(v, "asDict"):
         return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, (int,)) and not isinstance(v, bool):
         return int(v)
     return v
