@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftforge.operators import curate, examples as ex, profile, sampling, tags
+from sftforge.operators import curate, examples as ex, models, profile, sampling, tags
+from sftforge.operators import tokens as tok
 from sftforge.plans.corpus import prepare_corpus, scoped_examples
 from sftforge.session import read_table, run_dir
 from sftforge.sources import posts as post_src
@@ -220,3 +221,90 @@ def eval_head_rows(spark: SparkSession, base: str, n: int = ex.DEFAULT_EVAL_ROWS
 def assign_eval_batches(spark: SparkSession, base: str, size: int = 4) -> DataFrame:
     head = ex.eval_head(_examples(spark, base))
     return ex.assign_eval_batches(head, size).select("split", "row_no", "batch_no", "pos_in_batch")
+
+
+# ---------------------------------------------------------------- tokens and evaluation
+
+
+def _eval_batches(spark: SparkSession, base: str, size: int = 4) -> DataFrame:
+    return ex.assign_eval_batches(ex.eval_head(_examples(spark, base)), size)
+
+
+def _train_prompts(spark: SparkSession, base: str) -> DataFrame:
+    return ex.parsed_prompts(_examples(spark, base).filter(F.col("split") == F.lit("train")))
+
+
+def tokenize_prompts(spark: SparkSession, base: str, max_length: int = tok.DEFAULT_MAX_LENGTH) -> DataFrame:
+    head = ex.eval_head(_examples(spark, base))
+    return tok.tokenize_words(head, "prompt", max_length).select("split", "row_no", "input_ids", "n_ids")
+
+
+def _padded(spark: SparkSession, base: str, size: int = 4) -> DataFrame:
+    ids = tok.tokenize_words(_eval_batches(spark, base, size), "prompt")
+    return tok.pad_and_mask(ids, ["split", "batch_no"])
+
+
+def pad_and_mask_batches(spark: SparkSession, base: str, size: int = 4) -> DataFrame:
+    return _padded(spark, base, size).select(
+        "split", "row_no", "batch_no", "input_ids", "attention_mask", "labels"
+    )
+
+
+def count_batch_tokens(spark: SparkSession, base: str, size: int = 4) -> DataFrame:
+    return tok.count_label_tokens(_padded(spark, base, size), ["split", "batch_no"])
+
+
+def fit_bigram_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.fit_bigram(_train_prompts(spark, base)).table()
+
+
+def score_example_loss(spark: SparkSession, base: str) -> DataFrame:
+    model = models.fit_bigram(_train_prompts(spark, base))
+    head = ex.eval_head(_examples(spark, base))
+    return models.example_losses(model, head, ["split", "row_no"]).select("split", "row_no", "n_scored", "loss")
+
+
+def perplexity_from_losses(spark: SparkSession, base: str) -> DataFrame:
+    return models.weighted_perplexity(read_table(spark, base, "batch_losses"), ["model_id", "split"])
+
+
+def evaluate_heldout_perplexity(spark: SparkSession, base: str, size: int = 4) -> DataFrame:
+    return models.evaluate_heldout(_train_prompts(spark, base), _eval_batches(spark, base, size))
+
+
+def _train_token_rows(spark: SparkSession, base: str, shards: int = 64) -> DataFrame:
+    rows = read_table(spark, base, "token_rows").filter(
+        (F.col("split") == F.lit("train")) & F.col("input_ids").isNotNull()
+    )
+    return rows.withColumn("shard", F.pmod(F.col("example_id"), F.lit(shards)).cast("int"))
+
+
+def pack_token_blocks(spark: SparkSession, base: str, max_len: int = tok.DEFAULT_BLOCK_LEN, shards: int = 64) -> DataFrame:
+    return tok.pack_blocks(_train_token_rows(spark, base, shards), "shard", "example_id", max_len=max_len)
+
+
+def assign_train_batches(spark: SparkSession, base: str) -> DataFrame:
+    blocks = pack_token_blocks(spark, base)
+    return tok.assign_train_batches(blocks, "shard")
+
+
+def build_packed_training_set(spark: SparkSession, base: str, max_len: int = tok.DEFAULT_BLOCK_LEN) -> DataFrame:
+    """Packed train blocks, written with their epoch, step and micro-batch.
+
+    The blocks are written once (Parquet, one folder per epoch) to a fresh
+    folder below the shared checkpoint folder and read back, so the schedule
+    and the blocks a trainer streams come from the same files.
+    """
+    prompts = tok.tokenize_words(_train_prompts(spark, base), "prompt", max_length=None)
+    blocks = tok.pack_blocks(prompts, "part_file", "line_no", max_len=max_len)
+    out = run_dir(spark, "packed_training_set")
+    tok.write_training_blocks(blocks, "part_file", out)
+    return spark.read.parquet(out).filter(F.col("epoch") == F.lit(0)).select(
+        "part_file", "block_no", "n_tokens", "input_ids"
+    )
+
+
+def detokenize_ids(spark: SparkSession, base: str) -> DataFrame:
+    vocab = tok.fit_vocabulary(_train_prompts(spark, base))
+    rows = read_table(spark, base, "token_rows")
+    return tok.detokenize(rows, vocab, "example_id")
