@@ -356,7 +356,7 @@ def completion_chunks(served: DataFrame, pieces: DataFrame, model_name: str = DE
 
 
 def record_json(records: DataFrame) -> DataFrame:
-    """Each completion record as the endpoint's JSON object, in ``value``."""
+    """Add ``value``: each completion record as the endpoint's JSON object."""
     obj = F.struct(
         F.col("id"),
         F.col("object"),
@@ -371,11 +371,11 @@ def record_json(records: DataFrame) -> DataFrame:
         ).alias("choices"),
         F.struct("prompt_tokens", "completion_tokens", "total_tokens").alias("usage"),
     )
-    return records.select("request_id", F.to_json(obj).alias("value"))
+    return records.withColumn("value", F.to_json(obj))
 
 
 def chunk_json(chunks: DataFrame) -> DataFrame:
-    """Each chunk as JSON in ``value``; the stop chunk has ``delta: {}`` and the null kept."""
+    """Add ``value``: each chunk as JSON; the stop chunk has ``delta: {}`` and the null kept."""
     delta = F.when(F.col("content").isNull(), F.create_map().cast("map<string,string>")).otherwise(
         F.create_map(F.lit("content"), F.col("content"))
     )
@@ -388,9 +388,7 @@ def chunk_json(chunks: DataFrame) -> DataFrame:
             F.struct(F.col("choice_index").alias("index"), delta.alias("delta"), F.col("finish_reason"))
         ).alias("choices"),
     )
-    return chunks.select(
-        "request_id", "chunk_no", F.to_json(obj, {"ignoreNullFields": "false"}).alias("value")
-    )
+    return chunks.withColumn("value", F.to_json(obj, {"ignoreNullFields": "false"}))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -550,3 +548,20 @@ g AS (
 SELECT conv_id, n::INTEGER AS n_turns, {chat_prompt_sql('messages')} AS prompt
 FROM g WHERE NOT broken AND n = nt
 """
+
+STREAM_CHAT_PROMPTS_SQL = f"""
+SELECT request_id, prompt, stream, max_tokens, temperature, top_p FROM ({RESOLVE_GENERATION_PARAMS_SQL})
+"""
+
+
+def completion_objects_sql(model_name: str = DEFAULT_MODEL_NAME) -> str:
+    """Records (chunk 0) and chunks in one shape, as the streaming endpoint returns them."""
+    return f"""
+SELECT request_id, 0 AS chunk_no, id, object, created, content, finish_reason
+FROM ({chat_completion_records_sql(model_name)})
+UNION ALL
+SELECT request_id, chunk_no, id, object, created, content, finish_reason FROM ({completion_chunks_sql(model_name)})
+"""
+
+
+STREAM_CHAT_COMPLETIONS_SQL = completion_objects_sql()
