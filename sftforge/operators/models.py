@@ -43,7 +43,7 @@ class BigramModel:
         """``prev_token, next_token, n_pairs, prob`` for every observed pair."""
         return (
             self.pairs.join(self.prev_counts, "prev_token")
-            .crossJoin(F.broadcast(self.vocab))
+            .withColumn("V", self.vocab.select("V").scalar())
             .select(
                 "prev_token",
                 "next_token",
@@ -90,7 +90,7 @@ def score_pairs(model: BigramModel, pairs: DataFrame) -> DataFrame:
     return (
         pairs.join(pc, ["prev_token", "next_token"], "left")
         .join(vc, "prev_token", "left")
-        .crossJoin(F.broadcast(model.vocab))
+        .withColumn("V", model.vocab.select("V").scalar())
         .withColumn("nll", -F.log(p))
         .drop("n_pairs", "n_prev", "V")
     )

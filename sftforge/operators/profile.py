@@ -29,7 +29,7 @@ def five_number_summary(df: DataFrame, value: str) -> DataFrame:
         "cum", F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
     )
     total = counts.agg(F.sum("c").alias("n"))
-    ranked = cum.crossJoin(F.broadcast(total))
+    ranked = cum.withColumn("n", total.select("n").scalar())
     aggs = [F.min("v").alias("min")]
     for stat, q in QUARTILES:
         aggs.append(F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * F.lit(q)), F.col("v"))).alias(stat))

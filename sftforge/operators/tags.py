@@ -3,8 +3,8 @@
 Counting is a hash aggregate with map-side partial counts, so a hot tag
 (``python`` is on about a tenth of posts) collapses to one row per map task
 before the shuffle.  The scope choice keeps the top tag inside the plan: a
-global aggregate always yields exactly one row, and that one-row side is the
-only thing broadcast.
+global aggregate always yields exactly one row, which reaches every post as
+a scalar subquery.
 """
 
 from __future__ import annotations
@@ -104,7 +104,8 @@ def select_scope(
     string ``match_col``).
     """
     top = top_tag_row(tag_counts(clean, count_col))
-    joined = clean.crossJoin(F.broadcast(top))
+    best = top.select(F.struct("_top_tag", "_top_n")).scalar()
+    joined = clean.withColumn("_top_tag", best["_top_tag"]).withColumn("_top_n", best["_top_n"])
     use_tag = F.coalesce(F.col("_top_n") >= F.lit(threshold), F.lit(False))
     if match == "exact":
         hit = F.coalesce(F.array_contains(F.col(match_col), F.col("_top_tag")), F.lit(False))

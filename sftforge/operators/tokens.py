@@ -133,8 +133,10 @@ def assign_train_batches(
     orders all blocks.
     """
     per_step = size * accum
-    keyed = blocks.select(F.col(shard).alias("_shard_key"), "block_no").crossJoin(
-        blocks.sparkSession.range(epochs).select(F.col("id").cast("int").alias("epoch"))
+    keyed = blocks.select(
+        F.col(shard).alias("_shard_key"),
+        "block_no",
+        F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"),
     )
     text = F.concat(
         F.lit(f"{seed}:epoch"),
@@ -149,7 +151,7 @@ def assign_train_batches(
     total = blocks.agg(F.count(F.lit(1)).alias("_b"))
     steps_per_epoch = F.ceil(F.col("_b") / F.lit(per_step))
     return (
-        ranked.crossJoin(F.broadcast(total))
+        ranked.withColumn("_b", total.select("_b").scalar())
         .select(
             "epoch",
             F.col("_shard_key").alias(shard),
