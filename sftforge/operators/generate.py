@@ -1,0 +1,273 @@
+"""Sampling continuations of chat prompts from a pluggable next-token model.
+
+A model is a *next-token table*: ``context, token, prob, multiplicity``.
+For each context token it lists candidate next tokens with their
+probability; ``multiplicity`` rows of equal probability may share one row,
+and a null ``token`` ends the reply.  The bigram stand-in gives every seen
+successor its own row and folds all unseen successors (equal smoothed
+probability) into one end row, so the reply stops when an unseen word is
+drawn.  Any model that can be written as such a table plugs in.
+
+Each step applies the request's temperature (weights
+``multiplicity * prob ** (1 / T)``, computed in log space; greedy when
+``T <= 0``), orders candidates by probability (then token, the end row
+last), keeps the nucleus (the shortest prefix whose mass reaches ``top_p``,
+at least one row) and picks the candidate at a keyed draw
+``u(seed, request_id, step)`` of the kept mass.  Draws are hashes, not RNG
+state, so a retried task or the other execution path gives the same text.
+
+Two execution paths give identical results:
+
+* :func:`sample_in_workers` when the table has at most
+  ``MAX_WORKER_MODEL_ROWS`` rows: the table is written once to the shared
+  folder and each Python worker loads it once; requests stream through
+  ``mapInPandas`` in Arrow batches and all steps run locally.
+* :func:`sample_by_joins` otherwise: one join of the active requests with
+  the table per step, windows per request for the nucleus, so the table is
+  never held by one process.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sftforge.functions.hashing import TWO_POW_52, hex_prefix_value, word_tokens
+from sftforge.operators.models import BigramModel
+from sftforge.session import run_dir
+
+# Tables up to this many rows are loaded by each Python worker.
+MAX_WORKER_MODEL_ROWS = 5_000_000
+
+OUTPUT_SCHEMA = "request_id bigint, n_tokens int, finish_reason string, completion string"
+
+
+def bigram_table(model: BigramModel) -> DataFrame:
+    """The bigram stand-in as a next-token table.
+
+    Seen pairs: ``prob = (c(v, w) + k) / (c(v) + k V)``.  One end row per
+    context carries the ``V - s`` unseen successors, each with probability
+    ``k / (c(v) + k V)``.
+    """
+    k = F.lit(model.k)
+    v = model.vocab.select("V").scalar()
+    succ = model.pairs.groupBy("prev_token").agg(
+        F.sum("n_pairs").alias("_n"), F.count(F.lit(1)).alias("_s")
+    )
+    seen = model.pairs.join(succ, "prev_token").select(
+        F.col("prev_token").alias("context"),
+        F.col("next_token").alias("token"),
+        ((F.col("n_pairs") + k) / (F.col("_n") + k * v)).alias("prob"),
+        F.lit(1).cast("long").alias("multiplicity"),
+    )
+    end = succ.select(
+        F.col("prev_token").alias("context"),
+        F.lit(None).cast("string").alias("token"),
+        (k / (F.col("_n") + k * v)).alias("prob"),
+        (v - F.col("_s")).cast("long").alias("multiplicity"),
+    ).filter(F.col("multiplicity") > 0)
+    return seen.unionByName(end)
+
+
+def start_contexts(requests: DataFrame, table: DataFrame, prompt: str = "prompt") -> DataFrame:
+    """Add ``context``: the prompt's last word token that the table knows (null if none).
+
+    Prompt tokens are exploded with their position and semi-joined to the
+    table's distinct contexts, so only known tokens remain.
+    """
+    contexts = table.select("context").distinct()
+    toks = requests.select("request_id", F.posexplode(word_tokens(prompt)).alias("pos", "context"))
+    last = (
+        toks.join(contexts, "context", "left_semi")
+        .groupBy("request_id")
+        .agg(F.max_by("context", "pos").alias("context"))
+    )
+    return requests.join(last, "request_id", "left")
+
+
+def draw(seed: int, request_id: Column, step: Column) -> Column:
+    """Keyed uniform draw in [0, 1) for one request and step."""
+    key = F.concat(F.lit(f"{seed}:gen:"), request_id.cast("string"), F.lit(":"), step.cast("string"))
+    return hex_prefix_value(key, 13) / F.lit(TWO_POW_52)
+
+
+def draw_py(seed: int, request_id: int, step: int) -> float:
+    """Python form of :func:`draw`."""
+    digest = hashlib.md5(f"{seed}:gen:{request_id}:{step}".encode()).hexdigest()
+    return int(digest[:13], 16) / TWO_POW_52
+
+
+# ---------------------------------------------------------------- worker path
+
+_LOADED: dict[str, dict] = {}
+
+
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _load_table(path: str) -> dict:
+    """The table at ``path`` as context -> (tokens, probs, multiplicities), in candidate order."""
+    if path not in _LOADED:
+        import pyarrow.dataset as ds
+
+        df = ds.dataset(_local_path(path), format="parquet").to_table().to_pandas()
+        df["_end"] = df["token"].isna()
+        df = df.sort_values(["context", "prob", "_end", "token"], ascending=[True, False, True, True])
+        model = {}
+        for ctx, g in df.groupby("context", sort=False):
+            model[ctx] = (list(g["token"]), g["prob"].to_numpy(float), g["multiplicity"].to_numpy(float))
+        _LOADED[path] = model
+    return _LOADED[path]
+
+
+def choose(probs: np.ndarray, mult: np.ndarray, temperature: float, top_p: float, u: float) -> int:
+    """Index of the candidate picked by one step (candidates in order)."""
+    if temperature <= 0:
+        return 0
+    lw = np.log(mult) + np.log(probs) / temperature
+    w = np.exp(lw - lw.max())
+    q = w / w.sum()
+    cum = np.cumsum(q)
+    keep = (cum - q) < top_p
+    keep[0] = True
+    kept = np.flatnonzero(keep)
+    target = u * q[kept].sum()
+    above = kept[cum[kept] > target]
+    return int(above[0]) if len(above) else int(kept[-1])
+
+
+def _generate_rows(rows: pd.DataFrame, model: dict, seed: int) -> pd.DataFrame:
+    out = []
+    for r in rows.itertuples(index=False):
+        tokens: list[str] = []
+        context = r.context
+        finish = "stop"
+        limit = int(r.max_tokens)
+        while context is not None and context in model and len(tokens) < limit:
+            cand, probs, mult = model[context]
+            i = choose(probs, mult, float(r.temperature), float(r.top_p), draw_py(seed, int(r.request_id), len(tokens)))
+            nxt = cand[i]
+            if nxt is None or (isinstance(nxt, float) and np.isnan(nxt)):
+                break
+            tokens.append(nxt)
+            context = nxt
+        if len(tokens) >= limit:
+            finish = "length"
+        out.append((int(r.request_id), len(tokens), finish, " ".join(tokens)))
+    return pd.DataFrame(out, columns=["request_id", "n_tokens", "finish_reason", "completion"])
+
+
+def sample_in_workers(requests: DataFrame, table_path: str, seed: int = 42) -> DataFrame:
+    """Sample every request inside Python workers that each load the table once."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _load_table(table_path)
+        for batch in batches:
+            yield _generate_rows(batch, model, seed)
+
+    cols = ["request_id", "context", "max_tokens", "temperature", "top_p"]
+    return requests.select(*cols).mapInPandas(run, OUTPUT_SCHEMA)
+
+
+# ---------------------------------------------------------------- join path
+
+
+def _step(active: DataFrame, table: DataFrame, seed: int) -> DataFrame:
+    """One sampling step for every active request: ``request_id, token, ended``."""
+    order = Window.partitionBy("request_id").orderBy(
+        F.col("prob").desc(), F.col("token").isNull(), F.col("token")
+    )
+    whole = Window.partitionBy("request_id")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    c = F.col
+    j = active.join(table, "context")
+    j = j.withColumn("_rn", F.row_number().over(order))
+    j = j.withColumn(
+        "_lw", F.when(c("temperature") > 0, F.log(c("multiplicity")) + F.log(c("prob")) / c("temperature"))
+    )
+    j = j.withColumn("_w", F.exp(c("_lw") - F.max("_lw").over(whole)))
+    j = j.withColumn("_q", F.try_divide(c("_w"), F.sum("_w").over(whole)))
+    j = j.withColumn("_cum", F.sum("_q").over(running))
+    j = j.withColumn("_keep", ((c("_cum") - c("_q")) < c("top_p")) | (c("_rn") == 1))
+    kept = j.filter("_keep")
+    kept = kept.withColumn("_target", draw(seed, c("request_id"), c("step")) * F.sum("_q").over(whole))
+    key = (
+        F.when(c("temperature") <= 0, c("_rn"))
+        .when(c("_cum") > c("_target"), c("_rn"))
+        .otherwise(F.lit(1 << 40) - c("_rn"))
+    )
+    return kept.groupBy("request_id").agg(F.min_by("token", key).alias("token"))
+
+
+def sample_by_joins(requests: DataFrame, table: DataFrame, seed: int = 42, work_dir: str | None = None) -> DataFrame:
+    """Sample every request with one Spark join per step; tokens and state are written per step.
+
+    Each step's state is written and read back, which cuts lineage and lets
+    a lost executor recompute only the current step.
+    """
+    spark = requests.sparkSession
+    work = work_dir or run_dir(spark, "sample_by_joins")
+    state = requests.select(
+        "request_id", "context", "max_tokens", "temperature", "top_p", F.lit(0).alias("step")
+    ).filter(F.col("context").isNotNull() & (F.col("max_tokens") > 0))
+    step = 0
+    while True:
+        state_dir = os.path.join(work, "state", f"step={step}")
+        state.write.mode("overwrite").parquet(state_dir)
+        state = spark.read.parquet(state_dir)
+        if state.isEmpty():
+            break
+        chosen = _step(state, table, seed).filter(F.col("token").isNotNull())
+        chosen.withColumn("step", F.lit(step)).write.mode("overwrite").parquet(
+            os.path.join(work, "tokens", f"at={step}")
+        )
+        picked = spark.read.parquet(os.path.join(work, "tokens", f"at={step}")).drop("at")
+        state = (
+            state.join(picked.select("request_id", "token"), "request_id")
+            .filter(F.col("step") + 1 < F.col("max_tokens"))
+            .select("request_id", F.col("token").alias("context"), "max_tokens", "temperature", "top_p",
+                    (F.col("step") + 1).alias("step"))
+            .join(table.select("context").distinct(), "context", "left_semi")
+        )
+        step += 1
+    if step == 0:
+        emitted = spark.createDataFrame([], "request_id bigint, token string, step int")
+    else:
+        emitted = spark.read.parquet(os.path.join(work, "tokens")).select("request_id", "token", "step")
+    per_req = emitted.groupBy("request_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("step", "token"))), lambda x: x["token"]), " ")
+        .alias("completion"),
+        F.count(F.lit(1)).cast("int").alias("n_tokens"),
+    )
+    return requests.select("request_id", "max_tokens").join(per_req, "request_id", "left").select(
+        "request_id",
+        F.coalesce(F.col("n_tokens"), F.lit(0)).alias("n_tokens"),
+        F.when(F.coalesce(F.col("n_tokens"), F.lit(0)) >= F.col("max_tokens"), F.lit("length"))
+        .otherwise(F.lit("stop"))
+        .alias("finish_reason"),
+        F.coalesce(F.col("completion"), F.lit("")).alias("completion"),
+    )
+
+
+def generate(requests: DataFrame, table: DataFrame, seed: int = 42, max_worker_rows: int = MAX_WORKER_MODEL_ROWS) -> DataFrame:
+    """Sample a continuation for each request (``request_id, prompt, max_tokens, temperature, top_p``).
+
+    The table is written once to the shared folder; its row count decides
+    the path.  Returns ``request_id, n_tokens, finish_reason, completion``.
+    """
+    spark = requests.sparkSession
+    work = run_dir(spark, "generate")
+    table_path = os.path.join(work, "model")
+    table.write.parquet(table_path)
+    stored = spark.read.parquet(table_path)
+    starts = start_contexts(requests, stored)
+    if stored.count() <= max_worker_rows:
+        return sample_in_workers(starts, table_path, seed)
+    return sample_by_joins(starts, stored, seed, os.path.join(work, "joins"))

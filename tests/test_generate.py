@@ -1,0 +1,98 @@
+"""The sampler: both execution paths agree, and its draws follow the model."""
+
+import os
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from sftforge.operators import examples as ex
+from sftforge.operators import generate, models
+
+TABLE = [
+    ("a", "b", 0.5, 1),
+    ("a", "c", 0.3, 1),
+    ("a", None, 0.05, 4),
+    ("b", "a", 0.6, 1),
+    ("b", "b", 0.2, 1),
+    ("b", None, 0.1, 2),
+    ("c", "d", 0.9, 1),
+    ("c", None, 0.1, 1),
+]
+TABLE_SCHEMA = "context string, token string, prob double, multiplicity bigint"
+REQ_SCHEMA = "request_id bigint, context string, max_tokens int, temperature double, top_p double"
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    return spark.createDataFrame(TABLE, TABLE_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def table_path(table, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model") / "table")
+    table.write.parquet(path)
+    return path
+
+
+def _requests(spark):
+    rows = []
+    settings = [(0.7, 0.9), (1.3, 0.5), (0.2, 1.0), (1.0, 2.0), (0.0, 0.9), (-1.5, 0.9), (1.0, 0.0), (5.0, 0.95)]
+    for i in range(40):
+        t, p = settings[i % len(settings)]
+        rows.append((i, ["a", "b", "c", "d", None][i % 5], [1, 3, 8, 30][i % 4], t, p))
+    return spark.createDataFrame(rows, REQ_SCHEMA)
+
+
+def test_paths_agree(spark, table, table_path, tmp_path):
+    reqs = _requests(spark)
+    workers = sorted(tuple(r) for r in generate.sample_in_workers(reqs, table_path, seed=7).collect())
+    joins = sorted(tuple(r) for r in generate.sample_by_joins(reqs, table, seed=7, work_dir=str(tmp_path)).collect())
+    assert workers == joins
+    assert {r[2] for r in workers} == {"stop", "length"}
+
+
+def test_greedy_and_limits(spark, table_path):
+    rows = [
+        (1, "a", 5, 0.0, 0.9),  # greedy: a -> b -> a -> b ...
+        (2, "c", 5, -2.0, 0.9),  # greedy from c: d, and d has no successors
+        (3, "a", 0, 0.7, 0.9),
+        (4, "z", 5, 0.7, 0.9),  # unknown context: nothing to sample
+        (5, None, 5, 0.7, 0.9),
+    ]
+    got = {r.request_id: r for r in generate.sample_in_workers(spark.createDataFrame(rows, REQ_SCHEMA), table_path).collect()}
+    assert (got[1].completion, got[1].n_tokens, got[1].finish_reason) == ("b a b a b", 5, "length")
+    assert (got[2].completion, got[2].finish_reason) == ("d", "stop")
+    assert (got[3].completion, got[3].n_tokens, got[3].finish_reason) == ("", 0, "length")
+    assert (got[4].completion, got[5].completion) == ("", "")
+
+
+def test_first_token_frequencies_follow_the_model(spark, table_path):
+    n = 4000
+    rows = [(i, "a", 1, 1.0, 1.0) for i in range(n)]
+    got = generate.sample_in_workers(spark.createDataFrame(rows, REQ_SCHEMA), table_path, seed=3).collect()
+    counts = Counter(r.completion for r in got)
+    total_mass = 0.5 + 0.3 + 0.05 * 4
+    for token, mass in [("b", 0.5), ("c", 0.3), ("", 0.2)]:
+        share = counts[token] / n
+        assert abs(share - mass / total_mass) < 0.03, (token, share)
+
+
+def test_nucleus_drops_the_tail(spark, table_path):
+    # With top_p 0.5, the nucleus from 'a' is {b} alone.
+    rows = [(i, "a", 1, 1.0, 0.5) for i in range(200)]
+    got = generate.sample_in_workers(spark.createDataFrame(rows, REQ_SCHEMA), table_path).collect()
+    assert {r.completion for r in got} == {"b"}
+
+
+def test_draws_match_between_engines(spark):
+    df = spark.range(5).select("id", generate.draw(11, F.col("id"), F.lit(3)).alias("u"))
+    for r in df.collect():
+        assert r.u == pytest.approx(generate.draw_py(11, r.id, 3), abs=0)
+
+
+def test_bigram_table_sums_to_one(spark, sf0001):
+    train = ex.parsed_prompts(spark.read.parquet(os.path.join(sf0001, "examples.parquet")).filter("split = 'train'"))
+    table = generate.bigram_table(models.fit_bigram(train))
+    sums = table.groupBy("context").agg(F.sum(F.col("prob") * F.col("multiplicity")).alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
