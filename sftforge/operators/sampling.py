@@ -114,6 +114,41 @@ def bucketed_rank(
     )
 
 
+def bucketed_prefix_sum(
+    df: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    buckets: int = 4096,
+    name: str = "prefix",
+) -> DataFrame:
+    """Sum of ``value`` over the rows before each row in ``order`` within ``group``.
+
+    ``order`` is numeric.  Rows fall into ``buckets`` equal ranges of
+    ``order`` per group; each bucket's offset is the sum of the lower
+    buckets, from a table of at most groups x buckets rows, and the running
+    sum runs only inside a bucket, so no task holds a whole group.
+    """
+    bounds = df.groupBy(group).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
+    keyed = df.join(bounds, group).withColumn(
+        "_bucket",
+        F.least(
+            F.floor((F.col(order) - F.col("_lo")).cast("double") / width * F.lit(buckets)),
+            F.lit(buckets - 1),
+        ).cast("int"),
+    ).drop("_lo", "_hi")
+    sums = keyed.groupBy(group, "_bucket").agg(F.sum(value).alias("_s"))
+    lower = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(group, "_bucket", F.coalesce(F.sum("_s").over(lower), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.join(offsets, [group, "_bucket"])
+        .withColumn(name, (F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("long"))
+        .drop("_bucket", "_offset")
+    )
+
+
 def unit_draw_sql(key: str, salt: str, seed: int = 42) -> str:
     """DuckDB form of :func:`sftforge.functions.hashing.unit_draw`."""
     return f"(('0x' || substr(md5('{seed}:{salt}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sftforge.functions.hashing import END_ID, PAD_ID, TWO_POW_52, hex_prefix_value, word_id, word_token_ids, word_tokens
-from sftforge.operators.sampling import bucketed_rank
+from sftforge.operators.sampling import bucketed_prefix_sum, bucketed_rank
 from sftforge.session import cut_lineage
 
 DEFAULT_MAX_LENGTH = 1024
@@ -75,8 +75,10 @@ def pack_blocks(
 ) -> DataFrame:
     """Pack examples into blocks of ``max_len`` ids per shard.
 
-    Within a shard, examples in ``order`` each contribute their ids plus
-    the end id; the concatenation is cut every ``max_len`` ids.  Returns
+    Within a shard, examples in ``order`` (numeric) each contribute their
+    ids plus the end id; the concatenation is cut every ``max_len`` ids.
+    Each example's start position is a bucketed prefix sum of lengths, so
+    no task orders a whole shard.  Returns
     ``<shard>, block_no, n_tokens, input_ids``; only a shard's last block
     may be short.
     """
@@ -85,8 +87,7 @@ def pack_blocks(
         F.col(order).alias("_order"),
         F.concat(F.coalesce(F.col(ids), F.array().cast("array<int>")), F.array(F.lit(end_id))).alias("_ids"),
     ).withColumn("_len", F.size("_ids"))
-    running = Window.partitionBy("_shard").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    seq = seq.withColumn("_start", F.coalesce(F.sum("_len").over(running), F.lit(0)).cast("long"))
+    seq = bucketed_prefix_sum(seq, "_shard", "_order", "_len", name="_start")
     end = F.col("_start") + F.col("_len") - 1
     first_block = F.floor(F.col("_start") / F.lit(max_len)).cast("long")
     last_block = F.floor(end / F.lit(max_len)).cast("long")
