@@ -565,3 +565,16 @@ SELECT request_id, chunk_no, id, object, created, content, finish_reason FROM ({
 
 
 STREAM_CHAT_COMPLETIONS_SQL = completion_objects_sql()
+
+
+def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
+    """Quarantined requests per reason, with the number of distinct clients sending them."""
+    return quarantined.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_distinct("client_id").alias("n_clients")
+    )
+
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT reason, count(*) AS n_requests, count(DISTINCT client_id) AS n_clients
+FROM ({CHAT_REQUEST_QUARANTINE_SQL}) GROUP BY reason
+"""

@@ -220,3 +220,41 @@ def select_scope_sql(clean_sql: str, threshold: int = DEFAULT_TAG_THRESHOLD) ->
     FROM c, d
     WHERE NOT d.use_tag OR coalesce(list_contains(c.tags, d.top_tag), false)
     """
+
+
+def scope_report(clean: DataFrame, threshold: int = DEFAULT_TAG_THRESHOLD, tags_col: str = "tags") -> DataFrame:
+    """One row auditing the scope choice before a run.
+
+    ``top_tag`` and ``top_count`` (null without a usable tag), ``n_clean``
+    clean posts, ``n_tagged`` clean posts holding the top tag, the
+    ``threshold`` and the resulting ``scope``.  Everything stays in one plan:
+    the top tag reaches the post scan as a scalar subquery.
+    """
+    top = top_tag_row(tag_counts(clean, tags_col)).select(F.struct("_top_tag", "_top_n")).scalar()
+    has_top = F.coalesce(F.array_contains(F.col(tags_col), top["_top_tag"]), F.lit(False))
+    use_tag = F.coalesce(top["_top_n"] >= F.lit(threshold), F.lit(False))
+    return clean.agg(
+        F.count(F.lit(1)).alias("n_clean"), F.count_if(has_top).alias("n_tagged")
+    ).select(
+        top["_top_tag"].alias("top_tag"),
+        top["_top_n"].alias("top_count"),
+        "n_clean",
+        "n_tagged",
+        F.lit(threshold).cast("long").alias("threshold"),
+        F.when(use_tag, F.concat(F.lit("tag_"), top["_top_tag"])).otherwise(F.lit("all")).alias("scope"),
+    )
+
+
+def scope_report_sql(clean_sql: str, threshold: int = DEFAULT_TAG_THRESHOLD) -> str:
+    """DuckDB form of :func:`scope_report` (array tags)."""
+    return f"""
+    WITH c AS ({clean_sql}),
+    top AS (SELECT tag, n_occurrences FROM ({top_tag_sql(clean_sql)}))
+    SELECT (SELECT tag FROM top) AS top_tag, (SELECT n_occurrences FROM top) AS top_count,
+      count(*) AS n_clean,
+      count(*) FILTER (WHERE coalesce(list_contains(tags, (SELECT tag FROM top)), false)) AS n_tagged,
+      {threshold}::BIGINT AS threshold,
+      CASE WHEN coalesce((SELECT n_occurrences FROM top) >= {threshold}, false)
+           THEN 'tag_' || (SELECT tag FROM top) ELSE 'all' END AS scope
+    FROM c
+    """

@@ -308,3 +308,8 @@ def detokenize_ids(spark: SparkSession, base: str) -> DataFrame:
     vocab = tok.fit_vocabulary(_train_prompts(spark, base))
     rows = read_table(spark, base, "token_rows")
     return tok.detokenize(rows, vocab, "example_id")
+
+
+def tag_scope_report(spark: SparkSession, base: str, tag_threshold: int = tags.DEFAULT_TAG_THRESHOLD) -> DataFrame:
+    """Audit of the scope choice over the array-tag dump: top tag, counts, threshold, scope."""
+    return tags.scope_report(curate.clean_posts(_posts(spark, base)), tag_threshold)
