@@ -20,7 +20,7 @@ Two execution paths give identical results:
 
 * :func:`sample_in_workers` when the table has at most
   ``MAX_WORKER_MODEL_ROWS`` rows: the table is written once to the shared
-  folder and each Python worker loads it once; requests stream through
+  folder and each Python task loads it once; requests stream through
   ``mapInPandas`` in Arrow batches and all steps run locally.
 * :func:`sample_by_joins` otherwise: one join of the active requests with
   the table per step, windows per request for the nucleus, so the table is
@@ -31,10 +31,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ from sftforge.functions.hashing import TWO_POW_52, hex_prefix_value, word_tokens
 from sftforge.operators.models import BigramModel
 from sftforge.session import run_dir
 
-# Tables up to this many rows are loaded by each Python worker.
+# Tables up to this many rows are loaded by each Python task.
 MAX_WORKER_MODEL_ROWS = 5_000_000
 
 OUTPUT_SCHEMA = "request_id bigint, n_tokens int, finish_reason string, completion string"
@@ -165,7 +167,12 @@ def _generate_rows(rows: pd.DataFrame, model: dict, seed: int) -> pd.DataFrame:
 
 
 def sample_in_workers(requests: DataFrame, table_path: str, seed: int = 42) -> DataFrame:
-    """Sample every request inside Python workers that each load the table once."""
+    """Sample every request inside Python tasks that each load the table once.
+
+    This module's functions are shipped by value with the task, so workers
+    need no installed copy of the package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _load_table(table_path)
