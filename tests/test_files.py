@@ -1,4 +1,7 @@
-"""File round trips: written corpora and trainer folders read back exactly."""
+"""File round trips: written corpora and trainer folders read back exactly.
+
+The trainer folders are made up for the tests; one state is truncated on purpose.
+"""
 
 import json
 import os
