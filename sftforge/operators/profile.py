@@ -1,8 +1,9 @@
 """Profile tables: exact five-number summaries, approximate quartiles, counts.
 
 Exact quartiles count each distinct value once (a partial hash aggregate),
-then take cumulative counts over the distinct values only; the row-level
-data never meets in one task.  This suits lengths, scores and tag counts,
+then take cumulative counts over the distinct values only, as a bucketed
+prefix sum over value ranges; neither the rows nor all distinct values
+meet in one task.  This suits lengths, scores and tag counts,
 whose distinct values are few.  For high-cardinality measures use
 :func:`approx_quartiles` (Greenwald-Khanna sketches, merged per partition).
 """
@@ -11,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from sftforge.operators.sampling import bucketed_prefix_sum
 
 QUARTILES = (("25%", 0.25), ("50%", 0.5), ("75%", 0.75))
 SUMMARY_STATS = ("min", "25%", "50%", "75%", "max")
@@ -25,8 +27,8 @@ def five_number_summary(df: DataFrame, value: str) -> DataFrame:
     """
     v = df.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     counts = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    cum = counts.withColumn(
-        "cum", F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    cum = bucketed_prefix_sum(counts.withColumn("_g", F.lit(0)), "_g", "v", "c", name="_before").select(
+        "v", "c", (F.col("_before") + F.col("c")).alias("cum")
     )
     total = counts.agg(F.sum("c").alias("n"))
     ranked = cum.withColumn("n", total.select("n").scalar())
