@@ -13,25 +13,32 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs write lineage cuts, stream checkpoints and output tables below it.
-    When the session names no folder (a local test session), a fresh scratch
-    folder is created and registered as the checkpoint folder.
+    When a local session names no folder, a fresh scratch folder is created
+    and registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sftforge-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def unique_name(name: str) -> str:
+    """A folder name that no other run uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(base, unique_name(name))
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
