@@ -6,10 +6,12 @@ Every function takes a session and ``base``, a folder with the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftforge.llm import decontaminate, language, quality, simhash, toxicity
+from sftforge.llm import decontaminate, language, mixing, quality, secrets, simhash, token_store, toxicity, warc
 from sftforge.llm.common import held_out
 from sftforge.session import read_table
 
@@ -45,3 +47,28 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """The documents that hold passages of benchmark items, with the place of each."""
     return decontaminate.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def token_ids(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token ids in ascending ``doc_id`` order and read them back.
+
+    ``tokenizer`` is a tokenizer's JSON file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_store.tokenize_documents(read_table(spark, base, "documents"), path)
+
+
+def web_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to WARC archives and read every record back."""
+    return warc.archive_pages(read_table(spark, base, "pages"))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document in a mix of all sources."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs)
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets in every document."""
+    return secrets.find_secrets(read_table(spark, base, "documents"))
