@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftforge.llm import decontaminate, language, mixing, quality, secrets, simhash, token_store, toxicity, warc
+from sftforge.llm import decontaminate, language, mixing, pii, quality, secrets, simhash, token_store, toxicity, warc
 from sftforge.llm.common import held_out
 from sftforge.session import read_table
 
@@ -72,3 +72,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """The secrets in every document."""
     return secrets.find_secrets(read_table(spark, base, "documents"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """The personal data in every document."""
+    return pii.find_personal_data(read_table(spark, base, "documents"), pii.train_trees(spark))
