@@ -12,10 +12,13 @@ every document, a JSON directory of these sections, its length as 8 bytes, and t
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -30,71 +33,92 @@ from sftforge.session import shared_dir, unique_name
 
 MARK = b"DACT"
 RANK_BYTES = 64
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 1_500_000
 # White space as the byte-level split pattern sees it (Unicode White_Space).
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+UNUSUAL = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c not in " \n" and re.match(f"[{WHITE}]", c))]
 
 
 class UnitEncoder:
-    """Encodes texts unit by unit and remembers the ids of each unit.
+    """Encodes texts word by word and remembers the ids of each word.
 
     Byte-level BPE never merges across the start of a word, so the ids of a
-    text are those of its words with their leading space. New units are encoded
+    text are those of its words with their leading space. New words are encoded
     together, one a line. Texts with a special token's string are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         split = json.loads(definition).get("pre_tokenizer") or {}
-        self.by_unit = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and self.tokenizer.normalizer is None
+        self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and self.tokenizer.normalizer is None
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        self.newline = self.encode_whole("\n") if self.by_unit else b""
-        self.known: dict[str, bytes] = {}
+        self.newline = self.encode_whole("\n")
+        self.by_word = self.by_word and len(self.newline) == 4
+        self.stops = {c: self.encode_whole(c) for c in ".,"}
+        self.words: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _learn(self, units: list[str]) -> None:
-        lines = [u for u in units if u[-1] not in "\n\t \r" and not u.isspace()]
-        for u in set(units).difference(lines):
-            self.known[u] = self.encode_whole(u)
-        mark = np.frombuffer(self.newline, "<u4")[0]
+    def _encode_lines(self, lines: list[str]) -> list[bytes]:
+        """The ids of many short texts, which don't end in white space, from few calls."""
+        mark, found = np.frombuffer(self.newline, "<u4")[0], []
         for at in range(0, len(lines), 2000):
             part = lines[at : at + 2000]
             ids = np.frombuffer(self.encode_whole("\n".join(part)), "<u4")
-            stops = np.append(np.flatnonzero(ids == mark), len(ids))
-            if len(stops) != len(part):
-                self.known.update((u, self.encode_whole(u)) for u in part)
-                continue
-            raw, begin = ids.tobytes(), 0
-            for u, stop in zip(part, stops.tolist()):
-                self.known[u] = raw[4 * begin : 4 * stop]
-                begin = stop + 1
+            stops = (4 * np.append(np.flatnonzero(ids == mark), len(ids))).tolist()
+            if len(stops) == len(part):
+                raw = ids.tobytes()
+                found += [raw[a:b] for a, b in zip([0, *(s + 4 for s in stops)], stops)]
+            else:
+                found += map(self.encode_whole, part)
+        return found
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        """For texts with single spaces and newlines only; a word after a newline keeps it.
+
+        A full stop or comma after letters is a token by itself, so such words share the ids of the letters.
+        """
+        split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
+        new = set().union(*split).difference(self.words)
+        ended = [w for w in new if w[-1:] in self.stops and w[:-1].isalpha()]
+        new = list(new.difference(ended).union([w[:-1] for w in ended]).difference(self.words))
+        ids = self._encode_lines([w[1:] or "x" if w[:1] == "\n" else " " + w if w else "x" for w in new])
+        self.words.update(zip(new, (self.newline + i if w[:1] == "\n" else i for w, i in zip(new, ids))))
+        self.words.update((w, self.words[w[:-1]] + self.stops[w[-1]]) for w in ended)
+        self.words |= {"": self.encode_whole(" "), "\n": self.newline}
+        return [b"".join(map(self.words.__getitem__, x))[4:] for x in split]
+
+    def _by_units(self, text: str) -> bytes:
+        """For texts with any white space."""
+        units = UNITS.findall(text)
+        new = list(set(units).difference(self.units))
+        blank = [u for u in new if u.isspace()]
+        solid = [u for u in new if not u.isspace()]
+        self.units.update(zip(blank, map(self.encode_whole, blank)))
+        self.units.update(zip(solid, self._encode_lines(solid)))
+        return b"".join(map(self.units.__getitem__, units))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_unit:
-            return [self.encode_whole(t) for t in texts]
-        if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
-        whole = [self.special is not None and self.special.search(t) is not None for t in texts]
-        units = [[] if w else UNITS.findall(t) for t, w in zip(texts, whole)]
-        new = {u for x in units for u in x if u not in self.known}
-        if new:
-            self._learn(sorted(new))
-        return [self.encode_whole(t) if w else b"".join(map(self.known.__getitem__, u)) for t, w, u in zip(texts, whole, units)]
-
-
-_encoders: dict[str, UnitEncoder] = {}
+        if len(self.words) + len(self.units) > MOST_REMEMBERED:
+            self.words, self.units = {}, {}
+        whole = [not self.by_word or (self.special is not None and self.special.search(t) is not None) for t in texts]
+        plain = [not w and not any(x in t for x in UNUSUAL) for t, w in zip(texts, whole)]
+        quick = iter(self._by_words([t for t, p in zip(texts, plain) if p]))
+        return [next(quick) if p else self.encode_whole(t) if w else self._by_units(t) for t, w, p in zip(texts, whole, plain)]
 
 
 def encoder(definition: str) -> UnitEncoder:
-    """One encoder per worker process and tokenizer, kept between tasks."""
-    if definition not in _encoders:
-        _encoders[definition] = UnitEncoder(definition)
-    return _encoders[definition]
+    """One encoder per worker process and tokenizer; what it remembers serves all tasks of the process."""
+    kept = sys.modules.setdefault("token_store_encoders", ModuleType("token_store_encoders")).__dict__
+    name = hashlib.sha256(definition.encode()).hexdigest()
+    if name not in kept:
+        kept[name] = UnitEncoder(definition)
+    return kept[name]
 
 
 def write_tokens(out, documents: list[bytes]) -> None:
