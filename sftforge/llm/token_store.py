@@ -223,8 +223,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, key: str = "
 
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(batch), 256):
-                for name, ids in zip(names[at : at + 256], encode([t or "" for t in texts.slice(at, 256).to_pylist()])):
+            for at in range(0, len(batch), 512):
+                for name, ids in zip(names[at : at + 512], encode([t or "" for t in texts.slice(at, 512).to_pylist()])):
                     keys.append(name)
                     waiting.append(ids + end)
                     size += len(ids) // 4 + 1
@@ -259,7 +259,7 @@ def read_token_files(files: DataFrame, key: str = "doc_id") -> DataFrame:
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, batch.schema.field(1).type.value_type), pa.array(starts[:-1] + base), pa.array(np.diff(starts)), pa.array(sums, pa.int64())], names=["key", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("path", "keys", "start").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+    spread = files.select("path", "keys", "start").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return spread.mapInArrow(run, f"key {kind}, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key)
 
 
