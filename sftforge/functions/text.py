@@ -5,7 +5,7 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 29 code points that Python's str.strip() removes: U+0009..U+000D,
@@ -63,41 +63,31 @@ def strip_sentinels(c: Column | str) -> Column:
     return py_strip(F.replace(F.replace(c, F.lit("<s>")), F.lit("</s>")))
 
 
-def parse_instruction(clean: Column | str) -> tuple[Column, Column, Column]:
-    """Split stripped ``[INST] q [/INST] a`` text into (matched, question, answer).
+def with_instruction_parts(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``matched``, ``question`` and ``answer`` of ``[INST] question [/INST] answer`` texts.
 
-    The first ``[INST]`` and the first ``[/INST]`` after it delimit the
-    question; the answer is everything after that ``[/INST]``.  Text before
-    ``[INST]`` is dropped.  Unmatched or null text gives (false, null, null).
+    The first ``[INST]`` and the first ``[/INST]`` after it delimit the question; the answer is
+    everything after that. Text before ``[INST]`` is dropped. Unmatched or null text gives
+    (false, null, null). Each step is a column of its own, so that it is computed once.
     """
-    c = col_of(clean)
-    open_at = F.instr(c, INST_OPEN)
-    after_open = F.substring(c, open_at + len(INST_OPEN), F.length(c) + 1)
-    close_at = F.instr(after_open, INST_CLOSE)
-    matched = F.coalesce((open_at > 0) & (close_at > 0), F.lit(False))
-    question = F.substring(after_open, F.lit(1), close_at - 1)
-    answer = F.substring(after_open, close_at + len(INST_CLOSE), F.length(after_open) + 1)
-    return (
-        matched,
-        F.when(matched, py_strip(question)),
-        F.when(matched, py_strip(answer)),
-    )
-
-
-def format_prompt(text: Column | str, instruction: str = DEFAULT_INSTRUCTION) -> Column:
-    """The Instruction / Question / Answer prompt of a stored text, '' when it does not parse."""
-    matched, question, answer = parse_instruction(strip_sentinels(text))
-    return F.when(
-        matched,
-        F.concat(
-            F.lit("### Instruction:\n"),
-            F.lit(instruction),
-            F.lit("\n\n### Question:\n"),
-            question,
-            F.lit("\n\n### Answer:\n"),
-            answer,
-        ),
-    ).otherwise(F.lit(""))
+    steps = {
+        "_clean": strip_sentinels(text),
+        "_open": F.instr("_clean", INST_OPEN),
+        "_rest": F.expr(f"substring(_clean, _open + {len(INST_OPEN)})"),
+        "_close": F.instr("_rest", INST_CLOSE),
+        "matched": F.coalesce((F.col("_open") > 0) & (F.col("_close") > 0), F.lit(False)),
+        "question": F.when(F.col("matched"), py_strip(F.expr("substring(_rest, 1, _close - 1)"))),
+        "answer": F.when(F.col("matched"), py_strip(F.expr(f"substring(_rest, _close + {len(INST_CLOSE)})"))),
+    }
+    for name, value in steps.items():
+        df = df.withColumn(name, value)
+    return df.drop("_clean", "_open", "_rest", "_close")
+
+
+def training_prompt(instruction: str = DEFAULT_INSTRUCTION) -> Column:
+    """The Instruction / Question / Answer prompt of parsed rows, '' for those that don't parse."""
+    parts = ["### Instruction:\n" + instruction + "\n\n### Question:\n", "\n\n### Answer:\n"]
+    return F.coalesce(F.concat(F.lit(parts[0]), "question", F.lit(parts[1]), "answer"), F.lit(""))
 
 
 def parse_tag_string(c: Column | str) -> Column:

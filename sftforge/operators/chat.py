@@ -25,7 +25,7 @@ DEFAULT_TEMPERATURE = 0.7
 DEFAULT_TOP_P = 0.9
 
 # The serving model's id written into completion objects.
-DEFAULT_MODEL_NAME = "llama3-3b-finetuned"
+DEFAULT_MODEL_NAME = "chat-model"
 
 # Labels of the recognised roles, in the order system, user, assistant.
 ROLE_LABELS = {"system": "[System]: ", "user": "[User]: ", "assistant": "[Assistant]: "}
@@ -60,8 +60,15 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
     ``temperature``, ``top_p`` and ``error``.  Invalid rows keep their other
     columns, get null fields and a non-null ``error`` naming the first
     problem.  A missing ``stream`` means true and an explicit null false.
+
+    Spark's parser ignores text after the first JSON value. The body is
+    therefore parsed inside an array and inside an object: text after it cannot
+    continue both. Of a repeated key the last value counts.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    parsed = df.withColumn("_v", F.when(in_list.isNotNull(), F.try_variant_get(in_object, "$.body", "variant")))
     v = F.col("_v")
     msgs = F.try_variant_get(v, "$.messages", "array<variant>")
     bad_role = F.exists(
@@ -103,6 +110,10 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
         .when(c("_bad_content"), F.lit("a message has no string content"))
         .when(~_optional(c("_t_stream"), ("BOOLEAN",)), F.lit("stream is not a boolean"))
         .when(~_optional(c("_t_max_tokens"), ("BIGINT",)), F.lit("max_tokens is not an integer"))
+        .when(
+            (c("_t_max_tokens") == "BIGINT") & F.try_variant_get(v, "$.max_tokens", "int").isNull(),
+            F.lit("max_tokens is out of range"),
+        )
         .when(~_optional(c("_t_temperature"), _NUMBER_TYPES, True), F.lit("temperature is not a number"))
         .when(~_optional(c("_t_top_p"), _NUMBER_TYPES, True), F.lit("top_p is not a number"))
     )

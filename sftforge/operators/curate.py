@@ -17,110 +17,86 @@ from sftforge.functions.text import is_blank
 MIN_ANSWER_SCORE = 10
 
 
-def best_pair() -> F.Column:
-    """The greatest ``(score, answer)`` pair of the parallel arrays.
+def rank_answers(posts: DataFrame) -> DataFrame:
+    """Add ``best``, the post's greatest pair of ``votes`` and answer ``text``.
 
-    ``arrays_zip`` pads the shorter array with nulls; struct order compares
-    the score first, then the answer text in binary order, and a null field
-    ranks lowest.  A null array on either side gives a null pair.
+    The shorter array counts as padded with nulls, and a null ranks lowest. A post
+    whose answers or scores are null has no pair, hence no best answer.
     """
-    return F.array_max(F.arrays_zip(F.col("answers_scores"), F.col("answers")))
-
-
-def with_best_answer(df: DataFrame) -> DataFrame:
-    """Add ``answer_body``, ``best_score``, ``score`` (-1 when null) and ``question_body``."""
-    best = best_pair()
-    return (
-        df.withColumn("_best", best)
-        .withColumn("answer_body", F.col("_best").getField("answers"))
-        .withColumn("best_score", F.col("_best").getField("answers_scores").cast("long"))
-        .withColumn("score", F.coalesce(F.col("best_score"), F.lit(-1).cast("long")))
-        .withColumn("question_body", F.coalesce(F.col("question"), F.lit("")))
-        .drop("_best")
-    )
+    pairs = F.arrays_zip(F.col("answers_scores").alias("votes"), F.col("answers").alias("text"))
+    return posts.withColumn("best", F.array_max(pairs))
 
 
-def is_answered() -> F.Column:
-    """``answers`` is non-null with at least one element (null elements count)."""
-    return F.coalesce(F.size("answers") > 0, F.lit(False))
+def votes_or_default() -> F.Column:
+    """Votes of the best answer; -1 stands for none."""
+    return F.ifnull(F.col("best.votes").cast("long"), F.lit(-1).cast("long"))
+
+
+def question_or_empty() -> F.Column:
+    return F.ifnull("question", F.lit(""))
 
 
-def score_above(min_score: int = MIN_ANSWER_SCORE) -> F.Column:
-    return F.col("score") > F.lit(min_score)
+def is_answered() -> F.Column:
+    """``answers`` is non-null with at least one element (null elements count)."""
+    return F.ifnull(F.size("answers") > 0, F.lit(False))
 
 
-def title_nonblank() -> F.Column:
-    """Title present and not empty after removing U+0020 at both ends."""
-    return ~is_blank("title")
+def rules(min_score: int = MIN_ANSWER_SCORE) -> list[F.Column]:
+    """The curation rules over ranked posts, in the order they apply."""
+    return [is_answered(), votes_or_default() > min_score, ~is_blank("title"), ~is_blank("best.text")]
 
 
-def answer_nonblank() -> F.Column:
-    return ~is_blank("answer_body")
+def one_per_post(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["post_id"])
 
 
 def best_answer(posts: DataFrame) -> DataFrame:
     """``post_id, best_answer, best_score`` for every post, copies counted once."""
-    return (
-        with_best_answer(posts)
-        .select("post_id", F.col("answer_body").alias("best_answer"), "best_score")
-        .dropDuplicates(["post_id"])
-    )
+    return one_per_post(rank_answers(posts).selectExpr("post_id", "best.text AS best_answer", "CAST(best.votes AS BIGINT) AS best_score"))
 
 
 def fill_post_defaults(posts: DataFrame) -> DataFrame:
     """``post_id, title, question_body, answer_body, score`` for every post."""
-    return (
-        with_best_answer(posts)
-        .select("post_id", "title", "question_body", "answer_body", "score")
-        .dropDuplicates(["post_id"])
+    return one_per_post(curated_columns(rank_answers(posts)))
+
+
+def curated_columns(ranked: DataFrame, *extra: str) -> DataFrame:
+    return ranked.select(
+        "post_id",
+        "title",
+        question_or_empty().alias("question_body"),
+        F.col("best.text").alias("answer_body"),
+        votes_or_default().alias("score"),
+        *extra,
     )
 
 
 def filter_answered(posts: DataFrame) -> DataFrame:
     """Posts with at least one answer, with their number of answers."""
-    return (
-        posts.filter(is_answered())
-        .select("post_id", F.size("answers").alias("n_answers"))
-        .dropDuplicates(["post_id"])
-    )
+    return one_per_post(posts.filter(is_answered()).select("post_id", F.size("answers").alias("n_answers")))
 
 
 def filter_min_score(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE) -> DataFrame:
     """Posts whose chosen answer's score is strictly above ``min_score``."""
-    return (
-        with_best_answer(posts)
-        .filter(score_above(min_score))
-        .select("post_id", "score")
-        .dropDuplicates(["post_id"])
-    )
+    scored = rank_answers(posts).select("post_id", votes_or_default().alias("score"))
+    return one_per_post(scored.filter(F.col("score") > min_score))
 
 
 def filter_nonblank(posts: DataFrame) -> DataFrame:
     """Posts whose title and chosen answer are present and not only spaces."""
-    return (
-        with_best_answer(posts)
-        .filter(title_nonblank() & answer_nonblank())
-        .select("post_id", "title", "answer_body")
-        .dropDuplicates(["post_id"])
-    )
+    texts = rank_answers(posts).selectExpr("post_id", "title", "best.text AS answer_body")
+    return one_per_post(texts.filter(~is_blank("title") & ~is_blank("answer_body")))
 
 
-def clean_rows(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE, keep=("tags",)) -> DataFrame:
-    """The curated posts before copies are removed (a row-local plan).
+def clean_posts(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE, keep=("tags",)) -> DataFrame:
+    """The curated post set, one row per post: best answer, defaults, all rules.
 
     ``keep`` names extra input columns carried through, such as ``tags``.
     """
-    cols = ["post_id", "title", "question_body", "answer_body", "score", *keep]
-    return (
-        with_best_answer(posts)
-        .filter(is_answered() & score_above(min_score) & title_nonblank() & answer_nonblank())
-        .select(*cols)
-    )
-
-
-def clean_posts(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE, keep=("tags",)) -> DataFrame:
-    """The curated post set, one row per post: best answer, defaults, filters."""
-    return clean_rows(posts, min_score, keep).dropDuplicates(["post_id"])
+    ranked = rank_answers(posts)
+    for rule in rules(min_score):
+        ranked = ranked.filter(rule)
+    return one_per_post(curated_columns(ranked, *keep))
 
 
 # Curation stages in the order they apply.
@@ -134,15 +110,10 @@ def curation_funnel(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE) -> Data
     survives, and a single aggregate counts them, so the funnel costs one
     scan and one shuffle whatever the number of stages.
     """
-    tagged = with_best_answer(posts).select(
-        "post_id",
-        F.when(~is_answered(), 1)
-        .when(~score_above(min_score), 2)
-        .when(~title_nonblank(), 3)
-        .when(~answer_nonblank(), 4)
-        .otherwise(5)
-        .alias("reached"),
-    ).dropDuplicates(["post_id"])
+    reached = F.lit(len(FUNNEL_STAGES))
+    for stage, rule in reversed(list(enumerate(rules(min_score), start=1))):
+        reached = F.when(~rule, stage).otherwise(reached)
+    tagged = one_per_post(rank_answers(posts).select("post_id", reached.alias("reached")))
     n = len(FUNNEL_STAGES)
     counts = tagged.agg(
         *[F.count_if(F.col("reached") >= F.lit(i)).alias(f"s{i}") for i in range(1, n + 1)]

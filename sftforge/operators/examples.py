@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sftforge.functions.text import DEFAULT_INSTRUCTION, format_prompt, parse_instruction, strip_sentinels
+from sftforge.functions.text import DEFAULT_INSTRUCTION, strip_sentinels, training_prompt, with_instruction_parts
 from sftforge.operators.sampling import head_per_group
 
 EXAMPLE_KEY = ("split", "part_file", "line_no")
@@ -23,15 +23,13 @@ def with_clean_text(examples: DataFrame) -> DataFrame:
 
 def parse_examples(examples: DataFrame) -> DataFrame:
     """``matched, question, answer`` of each stored text."""
-    matched, question, answer = parse_instruction(strip_sentinels("text"))
-    return examples.select(
-        *EXAMPLE_KEY, matched.alias("matched"), question.alias("question"), answer.alias("answer")
-    )
+    return with_instruction_parts(examples).select(*EXAMPLE_KEY, "matched", "question", "answer")
 
 
 def with_prompt(examples: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:
     """Add the Instruction / Question / Answer ``prompt`` ('' when unparsed)."""
-    return examples.withColumn("prompt", format_prompt("text", instruction))
+    parsed = with_instruction_parts(examples).withColumn("prompt", training_prompt(instruction))
+    return parsed.drop("matched", "question", "answer")
 
 
 def format_training_prompts(examples: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:
@@ -46,7 +44,8 @@ def drop_unparsed(prompts: DataFrame, keep_text: bool = False) -> DataFrame:
 
 def parsed_prompts(examples: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:
     """``split, part_file, line_no, prompt`` of every example that parses."""
-    return drop_unparsed(format_training_prompts(examples, instruction))
+    parsed = with_instruction_parts(examples).filter("matched")
+    return parsed.select(*EXAMPLE_KEY, training_prompt(instruction).alias("prompt"))
 
 
 def dataset_overview(examples: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:

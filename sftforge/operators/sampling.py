@@ -77,10 +77,8 @@ def head_per_group(df: DataFrame, group: str, order: list[str], n: int, name: st
     per group before the shuffle.
     """
     w = Window.partitionBy(group).orderBy(*order)
-    return (
-        df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
-        .filter(F.col(name) < F.lit(n))
-    )
+    first = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+    return first.withColumn(name, (F.col(name) - 1).cast("int"))
 
 
 def bucketed_rank(

@@ -9,9 +9,6 @@ a scalar subquery.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -121,43 +118,16 @@ def select_scope(
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition frequent-tag summary with at most ``k`` counters.
-
-    Counts each tag exactly within the partition, then subtracts the
-    (k+1)-th largest count, which is the Misra-Gries summary of that
-    partition: every estimate is low by at most n_p / (k + 1).  Summaries of
-    partitions merge by adding, so the total error stays within N / (k + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        for batch in batches:
-            for tag, n in batch["tag"].value_counts(sort=False).items():
-                counts[tag] = counts.get(tag, 0) + int(n)
-        if not counts:
-            return
-        ordered = sorted(counts.items(), key=lambda kv: kv[1], reverse=True)
-        cut = ordered[k][1] if len(ordered) > k else 0
-        kept = [(t, n - cut) for t, n in ordered[:k] if n > cut]
-        if kept:
-            yield pd.DataFrame(kept, columns=["tag", "est"])
-
-    return summarise
-
-
 def approx_tag_counts(clean: DataFrame, eps: float = 0.001, tags_col: str = "tags") -> DataFrame:
     """``tag, est_occurrences`` for the frequent tags, each within ``eps`` × N.
 
-    Each partition is reduced to at most ceil(1/eps) counters before the
-    shuffle, so the exchange carries a bounded number of rows per map task,
-    however many distinct tags exist.  Estimates never exceed the true
-    count; tags at or above 2·eps·N are always returned.
+    One sketch of bounded size per task is merged into the result, however
+    many distinct tags exist. Tags at or above 2·eps·N are always returned.
     """
     k = max(1, int(-(-1 // eps)))
     tags = clean.select(F.explode(tags_col).alias("tag")).filter(~is_blank("tag"))
-    summaries = tags.mapInPandas(_misra_gries(k), "tag string, est long")
-    return summaries.groupBy("tag").agg(F.sum("est").cast("long").alias("est_occurrences"))
+    top = tags.agg(F.expr(f"approx_top_k(tag, {k}, {10 * k})").alias("top"))
+    return top.select(F.inline("top")).toDF("tag", "est_occurrences")
 
 
 # Reference SQL (DuckDB) for the tag operators.

@@ -11,11 +11,11 @@ row, and no shard is sorted in one task beyond its own examples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sftforge.functions.hashing import END_ID, PAD_ID, TWO_POW_52, hex_prefix_value, word_id, word_token_ids, word_tokens
+from sftforge.functions.hashing import END_ID, PAD_ID, TWO_POW_52, hex_prefix_value, word_token_ids
 from sftforge.operators.sampling import bucketed_prefix_sum, bucketed_rank
 from sftforge.session import cut_lineage
 
@@ -181,60 +181,29 @@ def write_training_blocks(blocks: DataFrame, shard: str, out: str, epochs: int =
     )
 
 
-UNKNOWN_TOKEN = "<unk>"
+def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """``id, token`` (bytes) of a byte-level vocabulary: a text file of base64 tokens and their ids."""
+    parts = F.split("value", " ")
+    return spark.read.text(path).filter("value <> ''").select(parts[1].cast("int").alias("id"), F.unbase64(parts[0]).alias("token"))
 
 
-def fit_vocabulary(prompts: DataFrame, text: str = "prompt") -> DataFrame:
-    """Id-to-token table for the word tokenizer: ``id, token``.
+def detokenize(df: DataFrame, vocab: DataFrame, key: str, ids: str = "input_ids", prompt_len: str | None = None) -> DataFrame:
+    """Decode ``ids`` to ``text``: the prompt and the special ids 0 and 1 are left out.
 
-    Word ids are hashes, so decoding needs the tokens seen in a corpus.
-    Tokens are counted with a partial aggregate; when two tokens share an
-    id, the more frequent one (then the smaller) decodes it.
-    """
-    counts = prompts.select(F.explode(word_tokens(text)).alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return counts.groupBy(word_id(F.col("token")).alias("id")).agg(
-        F.min_by("token", F.struct(F.lit(0) - F.col("n"), F.col("token"))).alias("token")
-    )
-
-
-def detokenize(
-    df: DataFrame,
-    vocab: DataFrame,
-    key: str,
-    ids: str = "input_ids",
-    prompt_len: str | None = None,
-    unknown: str = UNKNOWN_TOKEN,
-) -> DataFrame:
-    """Decode ``ids`` to ``text``: prompt ids and special ids 0 and 1 left out.
-
-    The first ``prompt_len`` ids of each row (none without the column) are
-    the prompt.  Ids are exploded with their position and joined to the
-    vocabulary (AQE broadcasts it only when its measured size allows),
-    then reassembled per row in position order, joined by single spaces.
-    Rows with no ids left decode to ``""``; a null array decodes to null.
+    The first ``prompt_len`` ids of each row (none without the column) are the prompt. Tokens are pieces of
+    UTF-8, so their bytes are joined in order before they are decoded; a cut character becomes U+FFFD, as does an id that
+    the vocabulary lacks. Rows without ids decode to ``""``, a null array to null. ``vocab`` must fit on every
+    executor, as a tokenizer's vocabulary does. ``key`` is unique.
     """
     skip = F.col(prompt_len) if prompt_len else F.lit(0)
-    kept = df.select(
-        F.col(key).alias("_key"),
-        F.col(ids).isNull().alias("_null"),
-        F.slice(F.coalesce(F.col(ids), F.array().cast("array<int>")), skip + 1, F.lit(1 << 30)).alias("_gen"),
-    )
-    exploded = kept.select("_key", F.posexplode("_gen").alias("pos", "id")).filter(
-        F.col("id") > F.lit(END_ID)
-    )
-    words = exploded.join(vocab, "id", "left").select(
-        "_key", F.struct("pos", F.coalesce(F.col("token"), F.lit(unknown)).alias("token")).alias("w")
-    )
-    joined = words.groupBy("_key").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list("w")), lambda w: w["token"]), " ").alias("_text")
-    )
-    return kept.join(joined, "_key", "left").select(
-        F.col("_key").alias(key),
-        F.when(~F.col("_null"), F.coalesce(F.col("_text"), F.lit(""))).alias("text"),
-        F.size(F.filter("_gen", lambda x: x > F.lit(END_ID))).alias("n_tokens"),
-    )
+    kept = F.filter(F.slice(ids, skip + 1, F.lit(1 << 30)), lambda i: i > END_ID)
+    rows = df.select(F.col(key).alias("_key"), kept.alias("_ids"))
+    pieces = rows.select("_key", F.col("_ids").isNull().alias("_null"), F.posexplode_outer("_ids").alias("_pos", "id"))
+    token = F.when(F.col("id").isNotNull(), F.coalesce(F.hex("token"), F.lit("EFBFBD")))
+    named = pieces.join(F.broadcast(vocab), "id", "left").select("_key", "_null", F.struct("_pos", token.alias("hex")).alias("_piece"))
+    joined = named.groupBy("_key", "_null").agg(F.array_join(F.sort_array(F.collect_list("_piece"))["hex"], "").alias("_hex"), F.count("_piece.hex").cast("int").alias("_n"))
+    text = F.make_valid_utf8(F.unhex("_hex").cast("string"))
+    return joined.select(F.col("_key").alias(key), F.when(~F.col("_null"), text).alias("text"), F.when(~F.col("_null"), F.col("_n")).alias("n_tokens"))
 
 
 # Reference SQL (DuckDB) for the token operators.

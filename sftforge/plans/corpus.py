@@ -112,7 +112,7 @@ def prepare_corpus(
     examples_dir = os.path.join(out_dir, f"examples_{safe_path_part(scope)}")
     (
         stored.select("split", "text")
-        .repartition("split")
+        .hint("rebalance", "split")
         .write.mode("overwrite")
         .partitionBy("split")
         .json(examples_dir)

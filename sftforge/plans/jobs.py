@@ -8,6 +8,8 @@ checkpoint folder (see :mod:`sftforge.session`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,35 +145,36 @@ def approx_profile_quartiles(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation
 
 
-def _prepared(spark, base, name, dump="posts", tags_kind="array", **kw):
+def _prepared(spark, base, name, dump="posts", tags_kind="array", out=None, **kw):
     if dump == "posts":
         src = _posts(spark, base)
     elif dump == "posts_legacy":
         src = _legacy(spark, base)
     else:
         src = post_src.combine_post_dumps(_posts(spark, base), _legacy(spark, base))
-    return prepare_corpus(src, run_dir(spark, name), tags=tags_kind, **kw)
+    return prepare_corpus(src, out or run_dir(spark, name), tags=tags_kind, **kw)
 
 
-def prepare_training_corpus(spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000) -> DataFrame:
-    return _prepared(spark, base, "prepare_training_corpus", tag_threshold=tag_threshold, n=n).examples
+def prepare_training_corpus(spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None) -> DataFrame:
+    """Prepare the array-tag dump. A second run into the same ``out`` replaces the files of the first."""
+    return _prepared(spark, base, "prepare_training_corpus", tag_threshold=tag_threshold, n=n, out=out).examples
 
 
 def prepare_training_corpus_tag_string(
-    spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000
+    spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None
 ) -> DataFrame:
     return _prepared(
         spark, base, "prepare_training_corpus_tag_string", "posts_legacy", "string",
-        tag_threshold=tag_threshold, n=n,
+        tag_threshold=tag_threshold, n=n, out=out,
     ).examples
 
 
 def prepare_corpus_from_both_dumps(
-    spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000
+    spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None
 ) -> DataFrame:
     return _prepared(
         spark, base, "prepare_corpus_from_both_dumps", "both", "array",
-        tag_threshold=tag_threshold, n=n,
+        tag_threshold=tag_threshold, n=n, out=out,
     ).examples
 
 
@@ -304,10 +307,13 @@ def build_packed_training_set(spark: SparkSession, base: str, max_len: int = tok
     )
 
 
-def detokenize_ids(spark: SparkSession, base: str) -> DataFrame:
-    vocab = tok.fit_vocabulary(_train_prompts(spark, base))
-    rows = read_table(spark, base, "token_rows")
-    return tok.detokenize(rows, vocab, "example_id")
+def detokenize_ids(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """The text of every tokenised example.
+
+    ``vocabulary`` is a file of base64 tokens and ids; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tok.detokenize(read_table(spark, base, "token_rows"), tok.read_vocabulary(spark, path), "example_id")
 
 
 def tag_scope_report(spark: SparkSession, base: str, tag_threshold: int = tags.DEFAULT_TAG_THRESHOLD) -> DataFrame:

@@ -23,19 +23,19 @@ from sftforge.streaming import incremental as inc
 
 
 def _table(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+    """All files and folders of a table: ``<name>.parquet`` and later ``<name>*.parquet``."""
+    return f"{base.rstrip('/')}/{name}*.parquet"
 
 
-def _table_stream(spark: SparkSession, base: str, name: str, schema, files_per_trigger: int) -> DataFrame:
-    """The table's files in ``base`` as a stream: ``<name>.parquet`` and later ``<name>*.parquet`` files."""
-    return inc.read_stream(spark, base, schema, f"{name}*.parquet", files_per_trigger)
+def _table_stream(spark: SparkSession, base: str, name: str, schema, files_per_trigger: int | None) -> DataFrame:
+    return inc.read_stream(spark, _table(base, name), schema, files_per_trigger)
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out or run_dir(spark, name)
 
 
-def _requests_stream(spark: SparkSession, base: str, files_per_trigger: int) -> DataFrame:
+def _requests_stream(spark: SparkSession, base: str, files_per_trigger: int | None) -> DataFrame:
     """Arriving requests, each request id once across all batches, parsed.
 
     ``dropDuplicates`` keeps the seen ids in checkpointed state with no
@@ -58,7 +58,7 @@ def _append_parquet(df: DataFrame, out: str) -> None:
 
 
 def stream_request_quarantine(
-    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Arriving requests that fail validation, appended to their own Parquet sink."""
     out = _out(spark, "stream_request_quarantine", out)
@@ -70,7 +70,7 @@ def stream_request_quarantine(
 
 
 def stream_chat_prompts(
-    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Serving prompts and resolved settings of arriving valid requests."""
     out = _out(spark, "stream_chat_prompts", out)
@@ -92,7 +92,7 @@ def stream_chat_completions(
     base: str,
     model_name: str = chat.DEFAULT_MODEL_NAME,
     out: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answer arriving requests: one record, or a chunk sequence for streaming requests.
 
@@ -137,7 +137,7 @@ def stream_chat_completions(
 
 
 def stream_assemble_completions(
-    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Each request's reply, kept current as its pieces arrive in any order."""
     out = _out(spark, "stream_assemble_completions", out)
@@ -148,7 +148,7 @@ def stream_assemble_completions(
 
 
 def stream_training_loss_curves(
-    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, base: str, out: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Every run's loss curve from its latest checkpoint, kept current as folders arrive.
 

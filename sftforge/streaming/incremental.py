@@ -61,20 +61,16 @@ CHECKPOINT_FILES_SCHEMA = StructType(
 BATCH_COLUMN = "batch_id"
 
 
-def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet", files_per_trigger: int = 1
-) -> DataFrame:
-    """A Parquet file stream over the files of ``folder`` named like ``pattern``.
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet stream over ``path``, which may be a pattern of files and folders.
 
-    The schema is fixed, so no file is sampled to infer it, and each
-    micro-batch takes at most ``files_per_trigger`` new files.
+    The schema is fixed, so no file is sampled to infer it. Each micro-batch
+    takes all new files, or at most ``files_per_trigger``.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(schema)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
