@@ -44,6 +44,7 @@ EXAMPLES = [
     ("tel. ", "00## ## ### ####", " or", 1),
     ("card number ", "3### ###### #####", " expires", 2),
     ("write to ", "@@@@@.@@@@ (at) @@@@@@ (dot) com", " soon", 1),
+    ("", "@@@@ (at) @@@@@@@ (dot) org", " if", 1),
     ("contact ", "@@@@@@ [at] @@@@@ [dot] org", "", 1),
     ("mail ", "@@@@ at @@@@@@@ dot net", " for", 1),
     ("on ", "20##-0#-1# 1#", " it", 0),

@@ -92,14 +92,14 @@ def _spans(found: Column, kind: str) -> Column:
 def length_thresholds(tokens: DataFrame, false_share: float = 0.05) -> dict[str, float]:
     """For each ``class`` the least p-value above which at most ``false_share`` of the tokens are not random.
 
-    Random tokens have uniform p-values, so twice the number above 1/2
-    estimates how many there are. Classes are few, as lengths enter by their power of two.
+    Random tokens have uniform p-values, so twice the number above 1/2, plus one for
+    small classes, estimates how many there are. Classes are few, as lengths enter by their power of two.
     """
     steps = [0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4]
     counts = [F.sum((F.col("p") > t).cast("long")).alias(f"above{i}") for i, t in enumerate([*steps, 0.5])]
     thresholds = {}
     for row in tokens.groupBy("class").agg(*counts).collect():
-        random = 2 * row[f"above{len(steps)}"]
+        random = 2 * (row[f"above{len(steps)}"] + 1)
         fits = [t for i, t in enumerate(steps) if row[f"above{i}"] and 1 - random * (1 - t) / row[f"above{i}"] <= false_share]
         thresholds[row["class"]] = min(fits, default=0.5)
     return thresholds

@@ -209,7 +209,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its near-duplicate group, with all their columns."""
+    """The rows of ``docs`` whose key is the smallest of its near-duplicate group, with all their columns.
+
+    Keys identify documents: where rows repeat a kept key, all of them stay.
+    """
     groups = near_duplicate_groups(docs, key, text, shingle_words, max_distance)
     kept = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
     return docs.join(kept, key, "left_semi")
