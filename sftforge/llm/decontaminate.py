@@ -50,7 +50,8 @@ class BenchmarkIndex:
     windows: np.ndarray
     sizes: np.ndarray
     budgets: np.ndarray
-    codes: np.ndarray
+    names: np.ndarray
+    first: np.ndarray
     owners: np.ndarray
     offsets: np.ndarray
     present: np.ndarray
@@ -78,19 +79,24 @@ class BenchmarkIndex:
         present = np.zeros(1 << FILTER_BITS, bool)
         present[(codes * MULTIPLIER) >> np.uint64(64 - FILTER_BITS)] = True
         budgets = np.minimum((sizes * error_rate).astype(np.int64), (sizes - Q) // Q)
-        return BenchmarkIndex(np.array(items, np.int64), windows, sizes, budgets, codes[order], owners[order], offsets[order], present)
+        names, first = np.unique(codes[order], return_index=True)
+        return BenchmarkIndex(np.array(items, np.int64), windows, sizes, budgets, names, np.append(first, len(codes)), owners[order], offsets[order], present)
 
     def regions(self, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and band starts that share enough q-grams with the text."""
         codes = _codes(plain)
+        if not len(self.names):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         at = np.flatnonzero(self.present[(codes * MULTIPLIER) >> np.uint64(64 - FILTER_BITS)])
-        low = np.searchsorted(self.codes, codes[at])
-        count = np.searchsorted(self.codes, codes[at], "right") - low
+        place = np.minimum(np.searchsorted(self.names, codes[at]), len(self.names) - 1)
+        known = self.names[place] == codes[at]
+        at, place = at[known], place[known]
+        low, count = self.first[place], self.first[place + 1] - self.first[place]
         hit = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
         band = (np.repeat(at, count) - self.offsets[hit] + self.windows.shape[1]) // BAND
-        owner = self.owners[hit]
-        key, shared = np.unique(np.concatenate([(owner << 40) + band, (owner << 40) + band - 1]), return_counts=True)
-        owner, band = key >> 40, (key & ((1 << 40) - 1)).astype(np.int64)
+        key, shared = np.unique((self.owners[hit] << 40) + band, return_counts=True)
+        shared[:-1] += np.where(np.diff(key) == 1, shared[1:], 0)  # bands overlap: each spans two steps
+        owner, band = key >> 40, key & ((1 << 40) - 1)
         enough = shared >= self.sizes[owner] - Q + 1 - Q * self.budgets[owner]
         return owner[enough], band[enough] * BAND - self.windows.shape[1]
 
@@ -103,13 +109,17 @@ class BenchmarkIndex:
         steps = np.arange(width, dtype=np.int32)
         cost = np.zeros((len(owner), width), np.int32)
         best, diagonal = np.full(len(owner), 1 << 20), np.zeros(len(owner), np.int64)
+        active = np.arange(len(owner))
         for i in range(longest):
+            if i % 8 == 7:  # costs never fall along a window
+                within = cost.min(1) <= self.budgets[owner]
+                active, owner, base, cost = active[within], owner[within], base[within], cost[within]
             wrong = text[base[:, None] + i + steps] != self.windows[owner, i][:, None]
             skipped = np.concatenate([cost[:, 1:], np.full((len(owner), 1), 1 << 20, np.int32)], 1) + 1
             cost = np.minimum(cost + wrong, skipped)
             cost = np.minimum.accumulate(cost - steps, 1) + steps
             done = self.sizes[owner] == i + 1
-            best[done], diagonal[done] = cost[done].min(1), cost[done].argmin(1)
+            best[active[done]], diagonal[active[done]] = cost[done].min(1), cost[done].argmin(1)
         return best, start - margin + diagonal
 
     def matches(self, starts: np.ndarray, data: np.ndarray) -> list[tuple[int, int, int, int, int]]:
