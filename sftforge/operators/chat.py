@@ -275,13 +275,18 @@ def assemble_pieces(pieces: DataFrame, bucket: int = PIECE_BUCKET) -> DataFrame:
     )
 
 
-def numbered_nonempty_pieces(pieces: DataFrame, bucket: int = PIECE_BUCKET) -> DataFrame:
+def numbered_nonempty_pieces(
+    pieces: DataFrame, bucket: int = PIECE_BUCKET, requests: DataFrame | None = None
+) -> DataFrame:
     """Non-empty pieces numbered 0, 1, ... per request by ascending ``seq``.
 
-    Returns ``request_id, seq, piece, chunk_no`` plus a per-request total
-    table through :func:`nonempty_totals`.  Numbering runs inside groups of
-    at most ``bucket`` seq values; each group's offset is the count of
+    Returns ``request_id, seq, piece, chunk_no``.  Numbering runs inside groups
+    of at most ``bucket`` seq values; each group's offset is the count of
     non-empty pieces in earlier groups, from a table with one row per group.
+
+    With ``requests`` (one row per ``request_id``), only their pieces are
+    returned, with the other columns of ``requests`` added.  These join the
+    group offsets, so that a huge request's pieces never meet in one task.
     """
     keyed = pieces.filter(F.col("piece") != "").withColumn(
         "_bucket", F.floor(F.col("seq") / F.lit(bucket)).cast("long")
@@ -291,11 +296,68 @@ def numbered_nonempty_pieces(pieces: DataFrame, bucket: int = PIECE_BUCKET) -> D
     offsets = counts.select(
         "request_id", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
+    added = []
+    if requests is not None:
+        added = [c for c in requests.columns if c != "request_id"]
+        offsets = offsets.join(requests, "request_id")
     within = Window.partitionBy("request_id", "_bucket").orderBy("seq")
     return (
         keyed.join(offsets, ["request_id", "_bucket"])
         .withColumn("chunk_no", (F.col("_offset") + F.row_number().over(within) - 1).cast("int"))
-        .select("request_id", "seq", "piece", "chunk_no")
+        .select("request_id", "seq", "piece", "chunk_no", *added)
+    )
+
+
+# A token, for metering: a run of characters other than space and line feed.
+TOKEN = "[^ \n]+"
+
+
+def reply_tokens(pieces: DataFrame, bucket: int = PIECE_BUCKET) -> DataFrame:
+    """``request_id, completion_tokens``: the tokens of each reply, however it was cut into pieces.
+
+    Tokens are counted in the joined text of at most ``bucket`` consecutive
+    pieces; a token that runs on into the next such text is counted once.
+    Requests whose pieces are all empty give no row.
+    """
+    b = F.floor(F.col("seq") / F.lit(bucket)).cast("long")
+    texts = (
+        pieces.filter(F.col("piece") != "")
+        .groupBy("request_id", b.alias("_bucket"))
+        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "piece"))), lambda x: x["piece"]), "").alias("_text"))
+        .select(
+            "request_id",
+            "_bucket",
+            F.regexp_count("_text", F.lit(TOKEN)).alias("_n"),
+            F.col("_text").rlike("^[^ \n]").alias("_opens"),
+            F.col("_text").rlike("[^ \n]\\z").alias("_runs_on"),
+        )
+    )
+    before = F.lag("_runs_on", 1, False).over(Window.partitionBy("request_id").orderBy("_bucket"))
+    counted = texts.select("request_id", (F.col("_n") - (before & F.col("_opens")).cast("int")).alias("_n"))
+    return counted.groupBy("request_id").agg(F.sum("_n").alias("completion_tokens"))
+
+
+def chat_usage(requests: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Requests and tokens of every client in every UTC month.
+
+    Redelivered requests count once.  Rejected requests are counted, but
+    neither their prompts nor pieces stored for them are metered.
+    """
+    parsed = parse_requests(unique_requests(requests))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    prompt = F.when(F.col("valid"), F.regexp_count(chat_prompt("messages"), F.lit(TOKEN)))
+    rows = parsed.select("request_id", "client_id", F.trunc(day, "month").alias("month"), "valid", prompt.alias("_prompt"))
+    reply = F.when(F.col("valid"), F.col("completion_tokens"))
+    return (
+        rows.join(reply_tokens(pieces), "request_id", "left")
+        .groupBy("client_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count_if(~F.col("valid")).alias("n_rejected"),
+            F.coalesce(F.sum("_prompt"), F.lit(0)).alias("prompt_tokens"),
+            F.coalesce(F.sum(reply), F.lit(0)).alias("completion_tokens"),
+        )
+        .withColumn("total_tokens", F.col("prompt_tokens") + F.col("completion_tokens"))
     )
 
 
@@ -341,11 +403,10 @@ def completion_chunks(served: DataFrame, pieces: DataFrame, model_name: str = DE
     null content; a request without pieces gets only the stop chunk.
     """
     reqs = served.filter(F.col("stream")).select("request_id", "received_at")
-    numbered = numbered_nonempty_pieces(pieces)
-    content = numbered.join(reqs, "request_id").select(
+    content = numbered_nonempty_pieces(pieces, requests=reqs).select(
         "request_id", "received_at", "chunk_no", F.col("piece").alias("content"), F.lit(None).cast("string").alias("finish_reason")
     )
-    totals = numbered.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    totals = pieces.filter(F.col("piece") != "").groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     stops = reqs.join(totals, "request_id", "left").select(
         "request_id",
         "received_at",
@@ -589,3 +650,16 @@ QUARANTINE_REASONS_SQL = f"""
 SELECT reason, count(*) AS n_requests, count(DISTINCT client_id) AS n_clients
 FROM ({CHAT_REQUEST_QUARANTINE_SQL}) GROUP BY reason
 """
+
+CHAT_USAGE_SQL = f"""
+    WITH r AS (SELECT DISTINCT ON (request_id) request_id, client_id, received_at FROM chat_requests),
+    p AS (SELECT request_id, len(regexp_extract_all(prompt, '[^ \n]+')) AS n FROM ({BUILD_CHAT_PROMPT_SQL})),
+    c AS (SELECT request_id, len(regexp_extract_all(content, '[^ \n]+')) AS n FROM ({ASSEMBLE_COMPLETIONS_SQL}))
+    SELECT client_id, date_trunc('month', received_at AT TIME ZONE 'UTC')::DATE AS month,
+           count(*) AS n_requests, count(*) FILTER (WHERE p.request_id IS NULL) AS n_rejected,
+           coalesce(sum(p.n), 0)::BIGINT AS prompt_tokens,
+           coalesce(sum(c.n) FILTER (WHERE p.request_id IS NOT NULL), 0)::BIGINT AS completion_tokens,
+           (coalesce(sum(p.n), 0) + coalesce(sum(c.n) FILTER (WHERE p.request_id IS NOT NULL), 0))::BIGINT AS total_tokens
+    FROM r LEFT JOIN p USING (request_id) LEFT JOIN c USING (request_id)
+    GROUP BY ALL
+"""

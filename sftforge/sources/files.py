@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +21,28 @@ STATE_FILE = "trainer_state.json"
 
 
 def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The checkpoint listing of every run below ``root``, one row per entry with a state file."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", STATE_FILE)
-        .option("recursiveFileLookup", "true")
-        .load(root)
+    """The checkpoint listing of every run below ``root``, one row per entry that holds a file.
+
+    Entries without a state file have a null ``state_json``. Only state files are opened:
+    the scan that finds the entries reads names and times, not the weights.
+    """
+    base = re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*:)?/*", "", root).rstrip("/")
+    inside = rf"^(.*?/\Q{base}\E/([^/]+)/([^/]+))/(.+)$"
+    part = lambda i: F.regexp_extract("path", inside, i)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    entries = (
+        files.load(root)
+        .filter(part(4) != "")
+        .groupBy(part(1).alias("path"), part(2).alias("run_id"), part(3).alias("entry_name"))
+        .agg(F.max("modificationTime").alias("modified_at"))
     )
-    pattern = r"([^/]+)/([^/]+)/" + STATE_FILE.replace(".", r"\.") + "$"
-    return files.select(
-        F.regexp_replace("path", "/" + STATE_FILE.replace(".", r"\.") + "$", "").alias("path"),
-        F.regexp_extract("path", pattern, 1).alias("run_id"),
-        F.regexp_extract("path", pattern, 2).alias("entry_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.decode("content", "UTF-8").alias("state_json"),
+    states = (
+        files.option("pathGlobFilter", STATE_FILE)
+        .load(root)
+        .filter(part(4) == STATE_FILE)
+        .select(part(1).alias("path"), F.decode("content", "UTF-8").alias("state_json"))
     )
+    return entries.join(states, "path", "left")
 
 
 def read_example_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -181,3 +181,11 @@ def test_turns_to_prompts(spark):
         1: (3, "### Instruction:\n[System]: S\n[User]: U\n\nA\n\n### Response:\n"),
         4: (2, "### Instruction:\nT\n\n### Response:\n"),
     }
+
+
+def test_reply_tokens_do_not_depend_on_the_cuts(spark):
+    # Made-up replies; buckets of two pieces cut words, and an empty bucket lies between.
+    cuts = {1: ["he", "llo", "", "", " wor", "ld", "!", "\n"], 2: ["hello world!\n"], 3: [" ", "a", " ", "b"], 4: ["", ""], 5: [" "]}
+    rows = [(r, i, p) for r, parts in cuts.items() for i, p in enumerate(parts)]
+    got = chat.reply_tokens(spark.createDataFrame(rows, "request_id long, seq int, piece string"), bucket=2)
+    assert {r.request_id: r.completion_tokens for r in got.collect()} == {1: 2, 2: 2, 3: 2, 5: 0}

@@ -35,16 +35,20 @@ def test_run_folders_feed_the_loss_curve(spark, tmp_path):
         ("r1", "checkpoint-500"): _state(10),
         ("r1", "checkpoint-1000"): _state(20, nan_at=3),
         ("r2", "checkpoint-500"): _state(10)[:-5],  # truncated state
+        ("r2", "checkpoint-1500"): None,
         ("r2", "runs"): None,
     }
     for (run, entry), state in layout.items():
         folder = root / run / entry
         folder.mkdir(parents=True)
+        (folder / "weights.bin").write_bytes(b"made up")
         if state is not None:
             (folder / "trainer_state.json").write_text(state)
     listing = read_run_folders(spark, str(root))
     got = sorted((r.run_id, r.entry_name, r.state_json) for r in listing.collect())
-    want = sorted((run, entry, state) for (run, entry), state in layout.items() if state is not None)
+    want = sorted((run, entry, state) for (run, entry), state in layout.items())
     assert got == want
+    latest = {r.run_id: r.entry_name for r in ckpt.latest_checkpoints(listing).collect()}
+    assert latest == {"r1": "checkpoint-1000", "r2": "checkpoint-1500"}
     curve = ckpt.loss_curve(listing).collect()
     assert {r.checkpoint for r in curve} == {"checkpoint-1000"} and len(curve) == 20
