@@ -164,31 +164,60 @@ def near_links(values: DataFrame, max_distance: int = 4, crowded: int = 4096) ->
     return _bucket_links(small, max_distance).union(_star_links(large, max_distance)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of the links ``a``, ``b``: every linked ``node`` with its ``root``.
+def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links that are not the least of their component, each with that least node."""
+    nodes, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    left, right = at[: len(a)], at[len(a) :]
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        x, y = root[left], root[right]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
+
+
+def _contracted(links: DataFrame, block: int) -> DataFrame:
+    """Links ``node``, ``root`` that connect what ``links`` do, with one per node for each block of rows in a task."""
 
-    Each round, a node joins its neighbour of the lowest random rank and the
-    graph shrinks to the chosen nodes, by a constant share on average. Every
-    round is stored, and the choices are followed back at the end.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            table = pa.Table.from_batches(waiting)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in local_roots(*(table.column(i).to_numpy() for i in range(2)))], names=["node", "root"])
+
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= block:
+                yield flush()
+                waiting, size = [], 0
+        if waiting:
+            yield flush()
+
+    return links.mapInArrow(run, "node long, root long")
+
+
+def components(links: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Connected components of the links ``a``, ``b``: each ``node`` but the least of its component, with that as ``root``.
+
+    Tasks first reduce every block of links to one link per node. Where blocks
+    share nodes, rounds follow: all roots of a node link to the least of them,
+    and every root gives way to its own. Roots only ever get smaller, and each round is stored.
     """
-    rounds: list[DataFrame] = []
-    links = stored(links, "component-links")
-    while not links.isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(len(rounds))).alias("rank"), F.col(c).alias("id"))
-        ends = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        chosen = ends.groupBy("a").agg(F.min(rank("b")).alias("best")).select(F.col("a").alias("node"), F.least("best", rank("a"))["id"].alias("root"))
-        chosen = stored(chosen, "component-choices")
-        rounds.append(chosen)
-        left, right = chosen.toDF("a", "x"), chosen.toDF("b", "y")
-        kept = links.join(left, "a").join(right, "b").filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        links = stored(kept.distinct(), "component-links")
-    if not rounds:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    found = rounds[-1]
-    for chosen in reversed(rounds[:-1]):
-        later = found.toDF("root", "last")
-        found = chosen.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
-    return found
+    links = stored(_contracted(stored(links.select("a", "b"), "component-links"), block), "component-links")
+    while True:
+        least = stored(links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("top")), "component-roots")
+        later = least.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        open_nodes = least.filter("root < top").select("node").union(least.join(later, "root", "left_semi").select("node"))
+        if open_nodes.isEmpty():
+            return least.select("node", "root")
+        others = links.join(least.select("node", F.col("root").alias("least")), "node").filter("least < root").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        hooked = least.select("node", "root").union(others.distinct())
+        moved = hooked.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        links = stored(_contracted(stored(moved, "component-links"), block), "component-links")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
