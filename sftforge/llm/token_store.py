@@ -66,8 +66,8 @@ class UnitEncoder:
     def _encode_lines(self, lines: list[str]) -> list[bytes]:
         """The ids of many short texts, which don't end in white space, from few calls."""
         mark, found = np.frombuffer(self.newline, "<u4")[0], []
-        for at in range(0, len(lines), 2000):
-            part = lines[at : at + 2000]
+        for at in range(0, len(lines), 100):
+            part = lines[at : at + 100]
             ids = np.frombuffer(self.encode_whole("\n".join(part)), "<u4")
             stops = (4 * np.append(np.flatnonzero(ids == mark), len(ids))).tolist()
             if len(stops) == len(part):
