@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sftforge.functions.text import count_nonblank, format_instruction, parse_tag_string
 from sftforge.operators.curate import MIN_ANSWER_SCORE, clean_posts
@@ -51,31 +52,31 @@ class PreparedCorpus:
 
 def scoped_examples(
     posts: DataFrame,
-    tags: str = "array",
     tag_threshold: int = DEFAULT_TAG_THRESHOLD,
     min_score: int = MIN_ANSWER_SCORE,
 ) -> DataFrame:
     """Clean posts of the chosen scope with ``scope, text, text_length, n_tags``.
 
-    ``tags`` is ``array`` for tag arrays (exact membership, every element
-    counted per post) or ``string`` for ``<a><b>`` strings (parsed for
-    counting, case-insensitive substring match for the scope, non-blank
-    parsed tags counted per post).
+    The type of the ``tags`` column decides how tags are read. Arrays match by
+    exact membership, and every element counts per post. ``<a><b>`` strings
+    are parsed for counting, match the scope by case-insensitive substring, and
+    their non-blank tags count per post. Without the column, all posts stay
+    and ``n_tags`` is null.
     """
     require_columns(posts, what="posts dump")
-    if tags == "array":
+    if "tags" not in posts.columns:
+        posts = posts.withColumn("tags", F.lit(None).cast("array<string>"))
+    if isinstance(posts.schema["tags"].dataType, ArrayType):
         clean = clean_posts(posts, min_score, keep=("tags",))
         scoped = select_scope(clean, tag_threshold, "tags", "exact", "tags")
         n_tags = F.size("tags")
         n_tags = F.when(F.col("tags").isNotNull(), n_tags)
-    elif tags == "string":
+    else:
         clean = clean_posts(posts, min_score, keep=("tags",)).withColumn(
             "tag_list", parse_tag_string("tags")
         )
         scoped = select_scope(clean, tag_threshold, "tag_list", "substring", "tags")
         n_tags = count_nonblank("tag_list")
-    else:
-        raise ValueError(f"unknown tag kind {tags!r}")
     text = format_instruction("title", "question_body", "answer_body")
     return scoped.select(
         "post_id",
@@ -89,7 +90,6 @@ def scoped_examples(
 def prepare_corpus(
     posts: DataFrame,
     out_dir: str,
-    tags: str = "array",
     tag_threshold: int = DEFAULT_TAG_THRESHOLD,
     n: int = DEFAULT_SAMPLE_SIZE,
     seed: int = 42,
@@ -101,7 +101,7 @@ def prepare_corpus(
     folders, each overwritten.  Returns the read-back sample and profiles.
     """
     spark = posts.sparkSession
-    scoped = scoped_examples(posts, tags, tag_threshold)
+    scoped = scoped_examples(posts, tag_threshold)
     sample = assign_split(sample_n(scoped, "post_id", n, seed), "post_id", seed=seed)
     sample_dir = os.path.join(out_dir, "sample")
     sample.select(*CORPUS_COLUMNS, "n_tags").write.mode("overwrite").parquet(sample_dir)

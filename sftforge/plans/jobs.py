@@ -145,14 +145,14 @@ def approx_profile_quartiles(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation
 
 
-def _prepared(spark, base, name, dump="posts", tags_kind="array", out=None, **kw):
+def _prepared(spark, base, name, dump="posts", out=None, **kw):
     if dump == "posts":
         src = _posts(spark, base)
     elif dump == "posts_legacy":
         src = _legacy(spark, base)
     else:
         src = post_src.combine_post_dumps(_posts(spark, base), _legacy(spark, base))
-    return prepare_corpus(src, out or run_dir(spark, name), tags=tags_kind, **kw)
+    return prepare_corpus(src, out or run_dir(spark, name), **kw)
 
 
 def prepare_training_corpus(spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ def prepare_training_corpus_tag_string(
     spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None
 ) -> DataFrame:
     return _prepared(
-        spark, base, "prepare_training_corpus_tag_string", "posts_legacy", "string",
+        spark, base, "prepare_training_corpus_tag_string", "posts_legacy",
         tag_threshold=tag_threshold, n=n, out=out,
     ).examples
 
@@ -173,7 +173,7 @@ def prepare_corpus_from_both_dumps(
     spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None
 ) -> DataFrame:
     return _prepared(
-        spark, base, "prepare_corpus_from_both_dumps", "both", "array",
+        spark, base, "prepare_corpus_from_both_dumps", "both",
         tag_threshold=tag_threshold, n=n, out=out,
     ).examples
 

@@ -8,6 +8,7 @@ import tiktoken
 
 from sftforge.operators import chat, curate, examples, tokens
 from sftforge.plans import streams
+from sftforge.plans.corpus import scoped_examples
 from tests.oracle import rows_of_spark
 
 POSTS = "post_id long, title string, question string, answers array<string>, answers_scores array<long>, tags array<string>"
@@ -86,3 +87,18 @@ def test_streams_read_tables_that_are_folders(spark, tmp_path, sf0001):
     got = streams.stream_request_quarantine(spark, str(tmp_path / "tables"), str(tmp_path / "out"), files_per_trigger=1)
     want = chat.quarantine(spark.read.parquet(str(folder)))
     assert got.count() > 0 and rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_tag_type_comes_from_the_schema(spark):
+    row = ("T", "Q", ["A"], [20])
+    columns = "post_id long, title string, question string, answers array<string>, answers_scores array<int>"
+    bare = spark.createDataFrame([(1, *row), (2, *row)], columns)
+    arrays = spark.createDataFrame([(1, *row, ["x", "y"]), (2, *row, ["z", "x"]), (3, *row, ["z"])], columns + ", tags array<string>")
+    strings = spark.createDataFrame([(1, *row, "<x><y>"), (2, *row, "<z><x>"), (3, *row, "<z>"), (4, *row, "<x>")], columns + ", tags string")
+
+    def found(posts):
+        return sorted((r.post_id, r.scope, r.n_tags) for r in scoped_examples(posts, tag_threshold=2).collect())
+
+    assert found(bare) == [(1, "all", None), (2, "all", None)]
+    assert found(arrays.filter("post_id < 3")) == [(1, "tag_x", 2), (2, "tag_x", 2)]
+    assert found(strings) == [(1, "tag_x", 2), (2, "tag_x", 2), (4, "tag_x", 1)]
