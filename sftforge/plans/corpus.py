@@ -5,7 +5,8 @@ shuffle on ``post_id`` over the narrowed rows), count tags and pick the top
 tag inside the plan, keep the scope, render the training text, take an
 exact keyed sample, label splits, and write the sample once.  Every output
 (per-split JSON Lines and the four profile tables) is then derived from
-that one written table, so the dump is read once and lineage is cut.
+that one written table. Choosing the scope and the sample's cut-off takes
+scans of the dump of their own.
 """
 
 from __future__ import annotations
