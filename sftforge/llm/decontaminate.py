@@ -1,10 +1,12 @@
 """Benchmark decontamination by the q-gram lemma.
 
-Benchmark items are cut into overlapping windows. A stretch of text within
+Every place of a benchmark item starts a window. A stretch of text within
 ``k`` edits of a window of ``n`` characters shares at least ``n - q + 1 - q * k`` of the
 window's q-grams with it, on nearby diagonals. Shared q-grams are counted in
-overlapping diagonal bands; regions that reach the bound are then aligned
-inside their band to get the true number of edits.
+overlapping diagonal bands; windows that reach the bound are then aligned
+inside their band to get the true number of edits. Windows that start ``d`` characters
+apart differ by at most ``d`` edits, so one of several neighbours is aligned first and
+rules out most of the others.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from sftforge.llm.common import byte_table, lower, text_blocks
 
 Q = 8
 BAND = 16
+REACH = 5
 FILTER_BITS = 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LETTERS = byte_table(bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]))
@@ -42,104 +45,140 @@ def _codes(plain: np.ndarray) -> np.ndarray:
     return np.ndarray((max(len(plain) - Q + 1, 0),), "<u8", plain, strides=(1,)).astype(np.uint64)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct integers in order, by sorting, which is faster here than numpy's hash table."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Windows of benchmark items and a sorted index of their q-grams."""
+    """The letters of all benchmark items in a row, and a sorted index of their q-grams.
+
+    For each item: its number, where it begins, where its last window begins, and the size and
+    most edits of its windows.
+    """
 
+    letters: np.ndarray
     items: np.ndarray
-    windows: np.ndarray
+    begins: np.ndarray
+    lasts: np.ndarray
     sizes: np.ndarray
     budgets: np.ndarray
     names: np.ndarray
     first: np.ndarray
-    owners: np.ndarray
-    offsets: np.ndarray
+    places: np.ndarray
     present: np.ndarray
 
     @staticmethod
     def build(texts: list[bytes], window: int, error_rate: float, shortest: int) -> BenchmarkIndex:
-        parts, items = [], []
-        for item, text in enumerate(texts):
-            plain = normalised(np.frombuffer(text + b"\n", np.uint8))[0][:-1]
-            if len(plain) < shortest:
-                continue
-            last = max(len(plain) - window, 0)
-            for at in sorted({*range(0, last, window // 2), last}):
-                parts.append(plain[at : at + window])
-                items.append(item)
-        sizes = np.array([len(p) for p in parts], np.int64)
-        windows = np.zeros((len(parts), window), np.uint8)
-        for row, part in zip(windows, parts):
-            row[: len(part)] = part
+        plain = [normalised(np.frombuffer(text + b"\n", np.uint8))[0][:-1] for text in texts]
+        items = np.array([i for i, p in enumerate(plain) if len(p) >= max(shortest, Q)], np.int64)
+        parts = [plain[i] for i in items]
+        lengths = np.array([len(p) for p in parts], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        sizes = np.minimum(lengths, window)
         codes = np.concatenate([np.zeros(0, np.uint64), *map(_codes, parts)])
-        count = np.maximum(sizes - Q + 1, 0)
-        owners = np.repeat(np.arange(len(parts)), count)
-        offsets = np.arange(len(codes)) - np.repeat(np.cumsum(count) - count, count)
+        count = lengths - Q + 1
+        places = np.arange(len(codes)) + np.repeat(begins - (np.cumsum(count) - count), count)
         order = np.argsort(codes, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[(codes * MULTIPLIER) >> np.uint64(64 - FILTER_BITS)] = True
         budgets = np.minimum((sizes * error_rate).astype(np.int64), (sizes - Q) // Q)
         names, first = np.unique(codes[order], return_index=True)
-        return BenchmarkIndex(np.array(items, np.int64), windows, sizes, budgets, names, np.append(first, len(codes)), owners[order], offsets[order], present)
+        letters = np.concatenate([np.zeros(0, np.uint8), *parts])
+        return BenchmarkIndex(letters, items, begins, begins + lengths - sizes, sizes, budgets, names, np.append(first, len(codes)), places[order], present)
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The row of the item that holds each place."""
+        return np.searchsorted(self.begins, places, "right") - 1
 
     def regions(self, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and band starts that share enough q-grams with the text."""
+        """Windows, by their place, that share enough q-grams with the text, and where their band starts in it."""
         codes = _codes(plain)
         if not len(self.names):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         at = np.flatnonzero(self.present[(codes * MULTIPLIER) >> np.uint64(64 - FILTER_BITS)])
-        place = np.minimum(np.searchsorted(self.names, codes[at]), len(self.names) - 1)
-        known = self.names[place] == codes[at]
-        at, place = at[known], place[known]
-        low, count = self.first[place], self.first[place + 1] - self.first[place]
-        hit = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        band = (np.repeat(at, count) - self.offsets[hit] + self.windows.shape[1]) // BAND
-        key, shared = np.unique((self.owners[hit] << 40) + band, return_counts=True)
-        shared[:-1] += np.where(np.diff(key) == 1, shared[1:], 0)  # bands overlap: each spans two steps
-        owner, band = key >> 40, key & ((1 << 40) - 1)
-        enough = shared >= self.sizes[owner] - Q + 1 - Q * self.budgets[owner]
-        return owner[enough], band[enough] * BAND - self.windows.shape[1]
-
-    def align(self, plain: np.ndarray, owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits of each window within its band of the text, and the diagonal where they end."""
-        margin = int(self.budgets.max(initial=0))
-        width, longest = 2 * BAND + 2 * margin, self.windows.shape[1]
-        text = np.concatenate([np.zeros(longest + margin, np.uint8), plain, np.zeros(longest + width, np.uint8)])
-        base = start + longest
+        name = np.minimum(np.searchsorted(self.names, codes[at]), len(self.names) - 1)
+        known = self.names[name] == codes[at]
+        at, name = at[known], name[known]
+        low, count = self.first[name], self.first[name + 1] - self.first[name]
+        hit = self.places[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+        longest, total = int(self.sizes.max()), len(self.letters)
+        step = total + longest  # keys of two bands are never within a window of each other
+        own = _distinct((np.repeat(at, count) - hit + total) // BAND * step + hit)
+        below = own - step  # bands overlap: each spans two steps
+        key = _distinct(np.concatenate([own, below[np.searchsorted(own, below - longest) < np.searchsorted(own, below + longest)]]))
+        owner = self.owners(key % step)
+        last = np.arange(len(key)) + self.sizes[owner] - Q - Q * self.budgets[owner]
+        key, owner, last = key[last < len(key)], owner[last < len(key)], key[last[last < len(key)]]
+        base = key - key % step
+        low = np.maximum(base + self.begins[owner], last - self.sizes[owner] + Q)
+        high = np.minimum(base + self.lasts[owner], key) + 1
+        low, high = low[low < high], high[low < high]
+        low[1:] = np.maximum(low[1:], high[:-1])
+        count = high - low
+        band, place = np.divmod(np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum()), step)
+        return place, band * BAND - total + place
+
+    def align(self, plain: np.ndarray, place: np.ndarray, start: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Fewest edits of each window within its band of the text, and the diagonal where they end.
+
+        Windows that need more than ``slack`` edits above their budget get a very large number.
+        """
+        margin, longest = int(self.budgets.max(initial=0)), int(self.sizes.max(initial=0))
+        width, before = 2 * BAND + 2 * margin, longest + BAND + REACH
+        text = np.concatenate([np.zeros(before + margin, np.uint8), plain, np.zeros(before + width, np.uint8)])
         steps = np.arange(width, dtype=np.int32)
-        cost = np.zeros((len(owner), width), np.int32)
-        best, diagonal = np.full(len(owner), 1 << 20), np.zeros(len(owner), np.int64)
-        active = np.arange(len(owner))
-        for i in range(longest):
-            if i % 8 == 7:  # costs never fall along a window
-                within = cost.min(1) <= self.budgets[owner]
-                active, owner, base, cost = active[within], owner[within], base[within], cost[within]
-            wrong = text[base[:, None] + i + steps] != self.windows[owner, i][:, None]
-            skipped = np.concatenate([cost[:, 1:], np.full((len(owner), 1), 1 << 20, np.int32)], 1) + 1
-            cost = np.minimum(cost + wrong, skipped)
-            cost = np.minimum.accumulate(cost - steps, 1) + steps
-            done = self.sizes[owner] == i + 1
-            best[active[done]], diagonal[active[done]] = cost[done].min(1), cost[done].argmin(1)
+        best, diagonal = np.full(len(place), 1 << 20), np.zeros(len(place), np.int64)
+        for part in range(0, len(place), 4096):
+            active = np.arange(part, min(part + 4096, len(place)))
+            at, base, owner = place[active], start[active] + before, self.owners(place[active])
+            size, limit = self.sizes[owner], self.budgets[owner] + slack
+            cost = np.zeros((len(active), width), np.int32)
+            for i in range(longest):
+                if i % 8 == 7:  # costs never fall along a window
+                    within = (cost.min(1) <= limit) & (size > i)
+                    active, at, base, size, limit, cost = (x[within] for x in (active, at, base, size, limit, cost))
+                    if not len(active):
+                        break
+                wrong = text[base[:, None] + i + steps] != self.letters[np.minimum(at + i, len(self.letters) - 1)][:, None]
+                skipped = np.concatenate([cost[:, 1:], np.full((len(active), 1), 1 << 20, np.int32)], 1) + 1
+                cost = np.minimum(cost + wrong, skipped)
+                cost = np.minimum.accumulate(cost - steps, 1) + steps
+                done = size == i + 1
+                best[active[done]], diagonal[active[done]] = cost[done].min(1), cost[done].argmin(1)
         return best, start - margin + diagonal
 
+    def near(self, plain: np.ndarray, place: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether each window can be within its budget, judged by a window at most ``REACH`` places away."""
+        owner = self.owners(place)
+        middle = np.clip(place // (2 * REACH + 1) * (2 * REACH + 1) + REACH, self.begins[owner], self.lasts[owner])
+        pairs, which = np.unique(np.stack([middle, start + middle - place]), axis=1, return_inverse=True)
+        edits = self.align(plain, pairs[0], pairs[1], REACH)[0][which.ravel()]
+        return edits - np.abs(middle - place) <= self.budgets[owner]
+
     def matches(self, starts: np.ndarray, data: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Text, item, start and end in bytes of the block, and fewest edits of a window, by text and item."""
         plain, at = normalised(data)
         ends = np.searchsorted(at, starts[1:] - 1)
         plain = plain.copy()
         plain[np.minimum(ends, len(plain) - 1)[ends < len(plain)]] = 10
-        owner, start = self.regions(plain)
+        place, start = self.regions(plain)
+        if not len(place):
+            return []
+        near = self.near(plain, place, start)
+        place, start = place[near], start[near]
+        edits, diagonal = self.align(plain, place, start)
+        owner = self.owners(place)
+        good = edits <= self.budgets[owner]
+        owner, edits, diagonal = owner[good], edits[good], diagonal[good]
+        begin, end = at[np.maximum(diagonal, 0)], at[np.minimum(diagonal + self.sizes[owner], len(at)) - 1] + 1
+        text = np.searchsorted(starts, (begin + end) // 2, "right") - 1
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for part in range(0, len(owner), 4096):
-            own, begin = owner[part : part + 4096], start[part : part + 4096]
-            edits, diagonal = self.align(plain, own, begin)
-            for w, e, d in zip(own, edits, diagonal):
-                if e <= self.budgets[w]:
-                    a, b = at[max(d, 0)], at[min(d + self.sizes[w], len(at)) - 1] + 1
-                    text = int(np.searchsorted(starts, (a + b) // 2, "right") - 1)
-                    key = (text, int(self.items[w]))
-                    x = found.get(key, (a, b, e))
-                    found[key] = (min(a, x[0]), max(b, x[1]), min(e, x[2]))
+        for t, i, a, b, e in zip(*(x.tolist() for x in (text, self.items[owner], begin, end, edits))):
+            x = found.get((t, i), (a, b, e))
+            found[t, i] = (min(a, x[0]), max(b, x[1]), min(e, x[2]))
         return [(t, i, max(a, starts[t]), min(b, starts[t + 1] - 1), e) for (t, i), (a, b, e) in sorted(found.items())]
 
 
