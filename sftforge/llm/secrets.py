@@ -25,13 +25,18 @@ TOKEN = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{20,}+=*"
 KINDS = ("assign", "access", "hex", "random")
 
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Encodings from the narrowest alphabet to the widest; base64 also stands for its URL form.
+COMMON_FIRST = "etaoinsrhldcumfpgwybvkxjqz"
+# Encodings from the narrowest alphabet to the widest; base64 also stands for its URL form. Those of letters alone
+# begin with the common ones, so that words show up as serially correlated.
 ALPHABETS = {
     "digits": DIGITS,
     "hex": DIGITS + "abcdef",
+    "upper": COMMON_FIRST.upper(),
+    "lower": COMMON_FIRST,
     "base32": UPPER + "234567",
     "upper36": DIGITS + UPPER,
     "lower36": DIGITS + LOWER,
+    "letters": COMMON_FIRST + COMMON_FIRST.upper(),
     "base62": DIGITS + UPPER + LOWER,
     "base64": UPPER + LOWER + DIGITS + "+/",
 }
@@ -93,13 +98,14 @@ def length_thresholds(tokens: DataFrame, false_share: float = 0.05) -> dict[str,
     """For each ``class`` the least p-value above which at most ``false_share`` of the tokens are not random.
 
     Random tokens have uniform p-values, so twice the number above 1/2, plus one for
-    small classes, estimates how many there are. Classes are few, as lengths enter by their power of two.
+    small classes, estimates how many there are. Classes ending in ``plain`` hold mostly words and numbers and
+    do without the one. Classes are few, as lengths enter by their power of two.
     """
     steps = [0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4]
     counts = [F.sum((F.col("p") > t).cast("long")).alias(f"above{i}") for i, t in enumerate([*steps, 0.5])]
     thresholds = {}
     for row in tokens.groupBy("class").agg(*counts).collect():
-        random = 2 * (row[f"above{len(steps)}"] + 1)
+        random = 2 * (row[f"above{len(steps)}"] + (not row["class"].endswith("plain")))
         fits = [t for i, t in enumerate(steps) if row[f"above{i}"] and 1 - random * (1 - t) / row[f"above{i}"] <= false_share]
         thresholds[row["class"]] = min(fits, default=0.5)
     return thresholds
@@ -110,7 +116,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", false
 
     Known formats are assignments of 8 or more characters to a name like
     ``password``, access keys of 16 or more, and 32 or more lower-case hex digits. Other tokens of 20 or
-    more characters with letters and digits are added as ``random`` when they pass the tests and overlap no known secret.
+    more characters are added as ``random`` when they pass the tests and overlap no known secret.
     Spans are ``kind:start:end`` in code points, by start. ``base_sha256`` covers the known formats alone.
     A null or empty text has no secrets.
     """
@@ -118,10 +124,11 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", false
     assign = F.filter(matches(body, ASSIGN, body.rlike("(?i)passw|secret|token|api_?key")), lambda m: F.length(F.regexp_extract(m["text"], ASSIGNED, 1)) >= 8)
     access = F.filter(matches(body, ACCESS, body.contains("AKIA")), lambda m: F.length(m["text"]) >= 16)
     digits = matches(body, HEX, body.rlike("[0-9a-f]{32}"))
-    mixed = F.filter(matches(body, TOKEN, body.rlike("[A-Za-z0-9+/_-]{20}")), lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]"))
-    tested = F.transform(mixed, lambda m: F.struct(
+    mixed = lambda token: token.rlike("[0-9]") & token.rlike("[A-Za-z]")
+    long = F.filter(matches(body, TOKEN, body.rlike("[A-Za-z0-9+/_-]{20}")), lambda m: m["text"].rlike("[0-9A-Za-z]"))
+    tested = F.transform(long, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), randomness(m["text"]).alias("p"),
-        F.concat_ws("-", F.length(alphabet_of(m["text"])), F.floor(F.log2(F.length(m["text"])))).alias("class"),
+        F.concat_ws("-", F.length(alphabet_of(m["text"])), F.floor(F.log2(F.length(m["text"]))), F.when(~mixed(m["text"]), "plain")).alias("class"),
     ))
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     found = rows.select("key", _spans(assign, "assign").alias("assign"), _spans(access, "access").alias("access"), _spans(digits, "hex").alias("hex"), tested.alias("tokens"))
