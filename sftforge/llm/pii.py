@@ -182,7 +182,7 @@ def find_personal_data(docs: DataFrame, trees: Trees, key: str = "doc_id", text:
         "phone": F.filter(matches(body, PHONE, body.contains("+")), lambda m: F.length(_digits(m["text"])).between(8, 15)),
     }
     accepted = lambda m: let(_feature_struct(m), lambda x: trees.margin(x) > trees.threshold)
-    mails = F.filter(matches(body, MAIL_LIKE, body.rlike(r"@|[(\[]at[)\]]| dot ")), accepted)
+    mails = F.filter(matches(body, MAIL_LIKE, body.rlike(r"@|[(\[](?:at|dot)[)\]]| dot ")), accepted)
     numbers = F.filter(matches(body, NUMBER_LIKE, digit), accepted)
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     found = rows.select(
