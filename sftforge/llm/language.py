@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each cell of one table holds a bit per language. A lookup reads the cells that
+Each cell of one table holds a bit per language, in as many words as the languages need. A lookup reads the cells that
 an n-gram hashes to and combines them with AND, which gives all languages whose
 filters contain it. The shares of a text's n-grams that each language knows,
 less what its filter would accept by chance, decide.
@@ -21,7 +21,6 @@ from sftforge.llm.common import annotate, balanced_sample, byte_table, lower, su
 CELL_BITS = 18
 GRAM = 4
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-MOST_LANGUAGES = 64
 NO_LANGUAGE = "und"
 ASCII_LETTERS = byte_table(bytes([*range(65, 91), *range(97, 123)]))
 IN_WORDS = ASCII_LETTERS | (np.arange(256) >= 128)
@@ -53,7 +52,10 @@ def _cells(codes: np.ndarray) -> list[np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilters:
     """The languages in bit order, the shared table of cells, and the share of
-    its n-grams that each language knows in its own texts."""
+    its n-grams that each language knows in its own texts.
+
+    The table has a row for every 64 languages; up to 64 share one row of the narrowest integers that hold them.
+    """
 
     languages: tuple[str, ...]
     cells: np.ndarray
@@ -62,22 +64,29 @@ class LanguageFilters:
     @staticmethod
     def build(grams: dict[str, np.ndarray]) -> LanguageFilters:
         names = tuple(sorted(grams))
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 >= len(names))
-        cells = np.zeros(1 << CELL_BITS, width)
-        for bit, name in enumerate(names):
+        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 >= min(len(names), 64))
+        cells = np.zeros((max(-(-len(names) // 64), 1), 1 << CELL_BITS), width)
+        for i, name in enumerate(names):
             for at in _cells(grams[name].astype(np.uint64)):
-                cells[at] |= width(1 << bit)
+                cells[i // 64, at] |= width(1 << i % 64)
         return LanguageFilters(names, cells, np.ones(len(names)))
 
     def chance(self) -> np.ndarray:
         """For each language, how often its filter contains an n-gram that was never added."""
-        return np.array([((self.cells >> self.cells.dtype.type(b)) & self.cells.dtype.type(1)).mean() ** len(MULTIPLIERS) for b in range(len(self.languages))])
+        return np.array([self._holds(self.cells[i // 64], i).mean() ** len(MULTIPLIERS) for i in range(len(self.languages))])
+
+    def _holds(self, words: np.ndarray, language: int) -> np.ndarray:
+        """The bit of a language in words from its row of the table."""
+        return (words >> words.dtype.type(language % 64)) & words.dtype.type(1)
 
     def shares(self, codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Share of each text's n-grams in each language, less chance and relative to typical texts; texts by languages."""
         a, b = _cells(codes)
-        found, one = self.cells[a] & self.cells[b], self.cells.dtype.type(1)
-        hits = np.stack([sums(((found >> self.cells.dtype.type(i)) & one).astype(np.int64), begin, end) for i in range(len(self.languages))], 1)
+        hits = np.zeros((len(begin), len(self.languages)), np.int64)
+        for i in range(len(self.languages)):
+            if i % 64 == 0:
+                found = self.cells[i // 64][a] & self.cells[i // 64][b]
+            hits[:, i] = sums(self._holds(found, i).astype(np.int64), begin, end)
         chance = self.chance()
         return np.clip((hits / np.maximum(end - begin, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9), 0, 1) / self.typical
 
@@ -86,14 +95,13 @@ def fit_language_filters(docs: DataFrame, key: str = "doc_id", text: str = "text
     """Learn each language's n-grams from about ``per_language`` of its documents.
 
     A filter holds up to ``most_grams`` n-grams that occur in at least
-    ``least_share`` of the sampled documents, the most widespread first. The 64
-    languages with the most documents are learned.
+    ``least_share`` of the sampled documents, the most widespread first. Every
+    language that has a label is learned.
     """
     marked = docs.filter(F.col(lang).isNotNull())
-    top = [r[0] for r in marked.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MOST_LANGUAGES).collect()]
-    if not top:
-        return LanguageFilters((), np.zeros(1 << CELL_BITS, np.uint8), np.ones(0))
-    rows = marked.filter(F.col(lang).isin(top)).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).cast("string").alias("text"))
+    if marked.isEmpty():
+        return LanguageFilters.build({})
+    rows = marked.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).cast("string").alias("text"))
     rows = balanced_sample(rows, "key", "lang", per_language).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,16 @@ def test_languages_of_held_out_documents(spark, tables):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_any_number_of_languages_is_learned(spark):
+    rng = random.Random(8)
+    words = {f"x{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)] for i in range(150)}  # made-up languages
+    rows = [(name, " ".join(rng.choices(words[name], k=40))) for name in words for _ in range(4)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    filters = language.fit_language_filters(docs)
+    assert filters.languages == tuple(words)
+    assert language.identify_languages(docs, filters).filter("lang_pred <> lang OR score < 0.5").count() == 0
+
+
 def test_toxicity_of_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     found = queries.document_toxicity(spark, tables).filter("held_out").join(labels, "doc_id")
