@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sftforge.functions.hashing import word_tokens
+from sftforge.session import cut_lineage
 
 
 def token_pairs(df: DataFrame, tokens: str, keys: list[str]) -> DataFrame:
@@ -160,6 +161,50 @@ def evaluate_heldout(train_prompts: DataFrame, batched_head: DataFrame, max_leng
     return weighted_perplexity(per_batch, ["split"]).select("split", "n_tokens", "avg_loss", "perplexity")
 
 
+def group_perplexity(train: DataFrame, scored: DataFrame, group: str, groups: str, n_rows: str, k: float = 1.0) -> DataFrame:
+    """Perplexity of the bigram model of ``train`` over groups of whole scored prompts.
+
+    ``train`` holds ``prompt``; ``scored`` holds ``prompt`` and the array ``groups`` of the groups that a row
+    counts for. Returns ``group``, the rows of each (``n_rows``), ``n_scored``, ``avg_loss`` and ``perplexity``;
+    the last two are null where nothing is scored.
+
+    Adjacent tokens are counted per group before they meet the model, so each distinct pair is joined once
+    and frequent pairs are no hot keys. A loss is ln(c(v) + k V) - ln(c(v, w) + k), and its two parts are
+    added up one after the other, by pair and by first token. A prompt's last token counts as a pair without
+    a second, which makes every token a first one, so the same counts give V. In ``scored``, one pair of nulls per row counts the rows.
+    """
+    toks = word_tokens("prompt")
+    pair = "struct<v: string, w: string>"
+    followed = train.select(toks.alias("toks")).select(F.explode(F.arrays_zip(F.col("toks").alias("v"), F.expr("slice(toks, 2, size(toks))").alias("w"))).alias("p"))
+    counts = cut_lineage(followed.groupBy("p.v", "p.w").agg(F.count("*").alias("n")))
+    firsts = counts.groupBy("v").agg(F.coalesce(F.sum(F.when(F.col("w").isNotNull(), F.col("n"))), F.lit(0)).alias("n_v"))
+    size = counts.agg((F.count_distinct("v") + 1).alias("V")).first()["V"]
+
+    inner = F.arrays_zip(F.expr("slice(toks, 1, greatest(size(toks) - 1, 0))").alias("v"), F.expr("slice(toks, 2, size(toks))").alias("w"))
+    row = F.array(F.struct(F.lit(None).alias("v"), F.lit(None).alias("w")).cast(pair))
+    pairs = scored.select(F.col(groups).alias("g"), toks.alias("toks")).select("g", F.explode(F.concat(row, inner.cast(f"array<{pair}>"))).alias("p"))
+    wanted = pairs.select(F.explode("g").alias(group), "p.v", "p.w").groupBy(group, "v", "w").agg(F.count("*").alias("h"))
+
+    by_first = (
+        wanted.join(counts, ["v", "w"], "left")
+        .groupBy(group, "v")
+        .agg(F.sum("h").alias("h"), F.sum(F.col("h") * F.log(F.coalesce("n", F.lit(0)) + F.lit(k))).alias("gain"))
+    )
+    loss = F.col("h") * F.log(F.coalesce("n_v", F.lit(0)) + F.lit(k * size)) - F.col("gain")
+    is_row = F.col("v").isNull()
+    return (
+        by_first.join(firsts, "v", "left")
+        .groupBy(group)
+        .agg(
+            F.sum(F.when(is_row, F.col("h"))).alias(n_rows),
+            F.coalesce(F.sum(F.when(~is_row, F.col("h"))), F.lit(0)).alias("n_scored"),
+            F.sum(F.when(~is_row, loss)).alias("loss"),
+        )
+        .select(group, n_rows, "n_scored", F.try_divide("loss", "n_scored").alias("avg_loss"))
+        .withColumn("perplexity", F.exp("avg_loss"))
+    )
+
+
 # Reference SQL (DuckDB) for the bigram model and perplexity.
 
 def _toks_sql(text: str, max_length: int | None = None) -> str:
@@ -226,6 +271,24 @@ def evaluate_sql(train_sql: str, head_sql: str, size: int = 4) -> str:
     """
 
 
+def group_perplexity_sql(train_sql: str, scored_sql: str, group: str, n_rows: str) -> str:
+    """``scored_sql`` has one row per prompt and group: ``id, grp, prompt``."""
+    return f"""
+    WITH m AS MATERIALIZED ({bigram_counts_sql(train_sql)}),
+    pv AS (SELECT DISTINCT prev_token, n_prev FROM m),
+    v AS (SELECT count(DISTINCT t) + 1 AS V FROM (SELECT unnest({_toks_sql('prompt')}) AS t FROM ({train_sql}))),
+    h AS (SELECT grp, {_toks_sql('prompt')} AS toks FROM ({scored_sql})),
+    p AS (SELECT grp, toks[i] AS prev_token, toks[i + 1] AS next_token
+          FROM (SELECT grp, toks, unnest(generate_series(1, len(toks) - 1)) AS i FROM h)),
+    l AS (SELECT p.grp, count(*) AS n, avg(-ln((coalesce(m.n_pairs, 0) + 1.0) / (coalesce(pv.n_prev, 0) + (SELECT V FROM v)))) AS loss
+          FROM p LEFT JOIN m ON m.prev_token = p.prev_token AND m.next_token = p.next_token
+          LEFT JOIN pv ON pv.prev_token = p.prev_token GROUP BY p.grp),
+    c AS (SELECT grp, count(*) AS n_rows FROM h GROUP BY grp)
+    SELECT c.grp AS {group}, c.n_rows AS {n_rows}, coalesce(l.n, 0) AS n_scored, l.loss AS avg_loss, exp(l.loss) AS perplexity
+    FROM c LEFT JOIN l USING (grp)
+    """
+
+
 PERPLEXITY_FROM_LOSSES_SQL = """
 SELECT model_id, split, count(*) AS n_batches, sum(n_tokens)::BIGINT AS n_tokens,
        sum(loss * n_tokens) / sum(n_tokens) AS avg_loss, exp(sum(loss * n_tokens) / sum(n_tokens)) AS perplexity

@@ -1,12 +1,10 @@
 """The corpus preparation job: raw post dumps to split instruction examples.
 
-Plan: drop unusable posts with row-local filters, remove copies (one
-shuffle on ``post_id`` over the narrowed rows), count tags and pick the top
-tag inside the plan, keep the scope, render the training text, take an
-exact keyed sample, label splits, and write the sample once.  Every output
-(per-split JSON Lines and the four profile tables) is then derived from
-that one written table. Choosing the scope and the sample's cut-off takes
-scans of the dump of their own.
+Plan: one scan of the dump cleans the posts, removes copies (one shuffle on
+``post_id`` over the narrowed rows), renders the training text, and writes one
+table with each example's tags, split and sampling draw. The top tag, the
+scope, the sample's cut-off, the per-split JSON Lines and the profile tables
+are all taken from that table, whose columns are read only where needed.
 """
 
 from __future__ import annotations
@@ -15,26 +13,28 @@ import os
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StringType
 
 from sftforge.functions.text import count_nonblank, format_instruction, parse_tag_string
 from sftforge.operators.curate import MIN_ANSWER_SCORE, clean_posts
 from sftforge.operators.profile import count_by, five_number_summary
-from sftforge.operators.sampling import DEFAULT_SAMPLE_SIZE, assign_split, sample_n
-from sftforge.operators.tags import DEFAULT_TAG_THRESHOLD, select_scope
+from sftforge.operators.sampling import DEFAULT_SAMPLE_SIZE, assign_split, smallest_by_draw, with_draw
+from sftforge.operators.tags import DEFAULT_TAG_THRESHOLD, tag_counts, tag_substring_match, top_tag_row
+from sftforge.session import write_table
 from sftforge.sources.posts import require_columns
 
 CORPUS_COLUMNS = ("post_id", "scope", "split", "score", "text_length", "text")
 
-# Names of the four profile folders.
+# Names of the four profile folders, and the column that each describes.
 PROFILE_FOLDERS = {
     "length": "length_distribution",
     "split": "split_distribution",
     "score": "chosen_answer_score_distribution",
     "tags": "tag_count_distribution",
 }
+PROFILE_COLUMNS = {"length": "text_length", "split": "split", "score": "score", "tags": "n_tags"}
 
 
 def safe_path_part(name: str) -> str:
@@ -51,41 +51,98 @@ class PreparedCorpus:
     sample_dir: str = ""
 
 
-def scoped_examples(
-    posts: DataFrame,
-    tag_threshold: int = DEFAULT_TAG_THRESHOLD,
-    min_score: int = MIN_ANSWER_SCORE,
-) -> DataFrame:
-    """Clean posts of the chosen scope with ``scope, text, text_length, n_tags``.
+def clean_examples(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE, seed: int = 42) -> DataFrame:
+    """Every clean post as an example: ``post_id, score, text, text_length, tags, n_tags, split, draw``.
 
-    The type of the ``tags`` column decides how tags are read. Arrays match by
-    exact membership, and every element counts per post. ``<a><b>`` strings
-    are parsed for counting, match the scope by case-insensitive substring, and
-    their non-blank tags count per post. Without the column, all posts stay
-    and ``n_tags`` is null.
+    ``tags`` stay as delivered: an array, one ``<a><b>`` string, or null arrays for a dump without the
+    column. ``n_tags`` counts all elements of an array, but only the non-blank tags of a string.
     """
     require_columns(posts, what="posts dump")
-    if "tags" not in posts.columns:
+    delivered = "tags" in posts.columns
+    if not delivered:
         posts = posts.withColumn("tags", F.lit(None).cast("array<string>"))
-    if isinstance(posts.schema["tags"].dataType, ArrayType):
-        clean = clean_posts(posts, min_score, keep=("tags",))
-        scoped = select_scope(clean, tag_threshold, "tags", "exact", "tags")
-        n_tags = F.size("tags")
-        n_tags = F.when(F.col("tags").isNotNull(), n_tags)
+    clean = clean_posts(posts, min_score, keep=("tags",))
+    if tags_are_text(clean):
+        n_tags = count_nonblank(parse_tag_string("tags"))
     else:
-        clean = clean_posts(posts, min_score, keep=("tags",)).withColumn(
-            "tag_list", parse_tag_string("tags")
-        )
-        scoped = select_scope(clean, tag_threshold, "tag_list", "substring", "tags")
-        n_tags = count_nonblank("tag_list")
-    text = format_instruction("title", "question_body", "answer_body")
-    return scoped.select(
+        n_tags = F.when(F.col("tags").isNotNull(), F.size("tags"))
+    rows = clean.select(
         "post_id",
-        "scope",
         "score",
-        text.alias("text"),
+        format_instruction("title", "question_body", "answer_body").alias("text"),
+        "tags",
         n_tags.cast("int").alias("n_tags"),
-    ).withColumn("text_length", F.length("text"))
+    )
+    rows = rows.withColumn("text_length", F.length("text"))
+    return with_draw(assign_split(rows, "post_id", seed=seed), "post_id", "sample", seed)
+
+
+def tags_are_text(df: DataFrame) -> bool:
+    return isinstance(df.schema["tags"].dataType, StringType)
+
+
+def tag_array(df: DataFrame) -> Column:
+    """The tags of examples as arrays, whatever form they were delivered in."""
+    return parse_tag_string("tags") if tags_are_text(df) else F.col("tags")
+
+
+def choose_scope(examples: DataFrame, tag_threshold: int = DEFAULT_TAG_THRESHOLD) -> DataFrame:
+    """The top tag's examples if the tag occurs ``tag_threshold`` times, else all, with their ``scope``.
+
+    Arrays match by exact membership, tag strings by case-insensitive substring. The top tag and its
+    count are one row, which the driver reads.
+    """
+    top = top_tag_row(tag_counts(examples.select(tag_array(examples).alias("tags")))).first()
+    if top["_top_n"] is None or top["_top_n"] < tag_threshold:
+        return examples.withColumn("scope", F.lit("all"))
+    tag = F.lit(top["_top_tag"])
+    hit = tag_substring_match(F.col("tags"), tag) if tags_are_text(examples) else F.array_contains("tags", tag)
+    return examples.filter(hit).withColumn("scope", F.concat(F.lit("tag_"), tag))
+
+
+def sample_examples(posts: DataFrame, out_dir: str, tag_threshold: int, n: int, seed: int, *columns: str) -> DataFrame:
+    """The sampled examples of the chosen scope, with ``columns`` of :func:`clean_examples` and ``scope``.
+
+    The dump is scanned once, to write ``clean/`` below ``out_dir``.
+    """
+    needed = dict.fromkeys(["post_id", "tags", "draw", *columns])
+    clean = write_table(clean_examples(posts, seed=seed).select(*needed), os.path.join(out_dir, "clean"))
+    return smallest_by_draw(choose_scope(clean, tag_threshold), "draw", "post_id", n).select("scope", "post_id", *columns)
+
+
+def profile(sample: DataFrame, which: str) -> DataFrame:
+    """One profile table of a sample: its counts per split, or the five-number summary of a measure."""
+    column = PROFILE_COLUMNS[which]
+    return count_by(sample, column, "n_examples") if which == "split" else five_number_summary(sample, column)
+
+
+def write_profile(table: DataFrame, which: str, out_dir: str) -> None:
+    """Write a profile table as its headerless CSV folder, replacing an earlier one."""
+    table.coalesce(1).write.mode("overwrite").csv(os.path.join(out_dir, PROFILE_FOLDERS[which]))
+
+
+def profile_corpus(
+    posts: DataFrame,
+    out_dir: str,
+    which: str,
+    tag_threshold: int = DEFAULT_TAG_THRESHOLD,
+    n: int = DEFAULT_SAMPLE_SIZE,
+    seed: int = 42,
+) -> DataFrame:
+    """One profile table of the sample that :func:`prepare_corpus` would take, without writing its texts."""
+    sample = sample_examples(posts, out_dir, tag_threshold, n, seed, PROFILE_COLUMNS[which])
+    table = write_table(profile(sample, which), os.path.join(out_dir, f"profile_{which}"))
+    write_profile(table, which, out_dir)
+    return table
+
+
+def write_split_folders(examples: DataFrame, out_dir: str, *above: str) -> None:
+    """Write ``text`` as JSON Lines, one folder ``split=<split>`` per split, replacing what ``out_dir`` held.
+
+    ``above`` names columns whose values become folders above the splits.
+    """
+    rows = examples.select(*above, "split", "text").hint("rebalance", *above, "split")
+    rows.write.mode("overwrite").partitionBy(*above, "split").json(out_dir)
 
 
 def prepare_corpus(
@@ -97,36 +154,20 @@ def prepare_corpus(
 ) -> PreparedCorpus:
     """Run the preparation and write its outputs below ``out_dir``.
 
-    Writes ``sample/`` (Parquet, every column), ``examples_<scope>/split=*/``
-    (JSON Lines holding only ``text``) and the four headerless CSV profile
-    folders, each overwritten.  Returns the read-back sample and profiles.
+    Writes ``clean/`` and ``sample/`` (Parquet), ``examples/scope=<scope>/split=*/`` (JSON Lines holding
+    only ``text``) and the headerless CSV profile folders; the one for tags per post only if the dump has
+    a ``tags`` column. A second run replaces them all, also if its scope differs. Returns the read-back
+    sample and profiles.
     """
-    spark = posts.sparkSession
-    scoped = scoped_examples(posts, tag_threshold)
-    sample = assign_split(sample_n(scoped, "post_id", n, seed), "post_id", seed=seed)
-    sample_dir = os.path.join(out_dir, "sample")
-    sample.select(*CORPUS_COLUMNS, "n_tags").write.mode("overwrite").parquet(sample_dir)
-    stored = spark.read.parquet(sample_dir)
-
-    first = stored.select("scope").limit(1).first()
+    measures = [c for c in PROFILE_COLUMNS.values() if c != "split"]
+    sample_dir, examples_dir = os.path.join(out_dir, "sample"), os.path.join(out_dir, "examples")
+    stored = write_table(sample_examples(posts, out_dir, tag_threshold, n, seed, "split", "text", *measures), sample_dir)
+    first = stored.select("scope").first()
     scope = first["scope"] if first else "all"
-    examples_dir = os.path.join(out_dir, f"examples_{safe_path_part(scope)}")
-    (
-        stored.select("split", "text")
-        .hint("rebalance", "split")
-        .write.mode("overwrite")
-        .partitionBy("split")
-        .json(examples_dir)
-    )
-
-    profiles = {
-        "length": five_number_summary(stored, "text_length"),
-        "split": count_by(stored, "split", "n_examples"),
-        "score": five_number_summary(stored, "score"),
-        "tags": five_number_summary(stored, "n_tags"),
-    }
-    for key, folder in PROFILE_FOLDERS.items():
-        profiles[key].coalesce(1).write.mode("overwrite").csv(os.path.join(out_dir, folder))
+    write_split_folders(stored.withColumn("scope", F.lit(safe_path_part(scope))), examples_dir, "scope")
+    profiles = {which: profile(stored, which) for which in PROFILE_FOLDERS if which != "tags" or "tags" in posts.columns}
+    for which, table in profiles.items():
+        write_profile(table, which, out_dir)
     return PreparedCorpus(
         examples=stored.select(*CORPUS_COLUMNS),
         profiles=profiles,
@@ -136,6 +177,28 @@ def prepare_corpus(
     )
 
 
+def prepare_dumps(
+    dumps: dict[str, DataFrame],
+    out_dir: str,
+    tag_threshold: int = DEFAULT_TAG_THRESHOLD,
+    n: int = DEFAULT_SAMPLE_SIZE,
+) -> DataFrame:
+    """Prepare several dumps, each by the form of its own ``tags`` column, if it has one.
+
+    Every dump gets a folder of its name below ``out_dir``. All dumps are checked for their required columns
+    before any is read. Returns ``dump, post_id, scope, split, score, n_tags, text`` of every sampled post.
+    """
+    for name, posts in dumps.items():
+        require_columns(posts, what=f"dump {name}")
+    found = None
+    for name, posts in dumps.items():
+        prepared = prepare_corpus(posts, os.path.join(out_dir, safe_path_part(name)), tag_threshold, n)
+        rows = posts.sparkSession.read.parquet(prepared.sample_dir)
+        rows = rows.select(F.lit(name).alias("dump"), "post_id", "scope", "split", "score", "n_tags", "text")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 # Reference SQL (DuckDB) for the preparation job and its parts.
 
 

@@ -2,8 +2,8 @@
 
 Each function takes a session and ``base``, a folder holding the tables as
 ``<base>/<name>.parquet``, and returns the job's result as a DataFrame.
-Jobs that write files put them in a fresh folder below the cluster's shared
-checkpoint folder (see :mod:`sftforge.session`).
+Jobs that write files put them into the folder ``out``, by default one of the
+job's name below the cluster's shared checkpoint folder (see :mod:`sftforge.session`).
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sftforge.operators import curate, examples as ex, models, profile, sampling, tags
 from sftforge.operators import tokens as tok
-from sftforge.plans.corpus import prepare_corpus, scoped_examples
-from sftforge.session import read_table, run_dir
+from sftforge.plans import corpus
+from sftforge.session import job_dir, read_table, run_dir
 from sftforge.sources import posts as post_src
 
 
@@ -138,60 +138,48 @@ def assign_splits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_profile_quartiles(spark: SparkSession, base: str) -> DataFrame:
-    rows = scoped_examples(_posts(spark, base), tag_threshold=1 << 62)
-    return profile.approx_quartiles(rows, ["text_length", "score"])
+    return profile.approx_quartiles(corpus.clean_examples(_posts(spark, base)), ["text_length", "score"])
 
 
 # ---------------------------------------------------------------- preparation
-
-
-def _prepared(spark, base, name, dump="posts", out=None, **kw):
-    if dump == "posts":
-        src = _posts(spark, base)
-    elif dump == "posts_legacy":
-        src = _legacy(spark, base)
-    else:
-        src = post_src.combine_post_dumps(_posts(spark, base), _legacy(spark, base))
-    return prepare_corpus(src, out or run_dir(spark, name), **kw)
+#
+# ``out`` is the folder to write to; by default the job's own folder below the
+# shared folder. A second run into the same folder replaces what the first wrote.
 
 
 def prepare_training_corpus(spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None) -> DataFrame:
-    """Prepare the array-tag dump. A second run into the same ``out`` replaces the files of the first."""
-    return _prepared(spark, base, "prepare_training_corpus", tag_threshold=tag_threshold, n=n, out=out).examples
+    """Prepare the array-tag dump."""
+    return corpus.prepare_corpus(_posts(spark, base), out or job_dir(spark, "prepare_training_corpus"), tag_threshold, n).examples
 
 
 def prepare_training_corpus_tag_string(
     spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None
 ) -> DataFrame:
-    return _prepared(
-        spark, base, "prepare_training_corpus_tag_string", "posts_legacy",
-        tag_threshold=tag_threshold, n=n, out=out,
-    ).examples
+    """Prepare the older dump, whose tags are strings."""
+    return corpus.prepare_corpus(_legacy(spark, base), out or job_dir(spark, "prepare_training_corpus_tag_string"), tag_threshold, n).examples
 
 
 def prepare_corpus_from_both_dumps(
     spark: SparkSession, base: str, tag_threshold: int = 100_000, n: int = 100_000, out: str | None = None
 ) -> DataFrame:
-    return _prepared(
-        spark, base, "prepare_corpus_from_both_dumps", "both",
-        tag_threshold=tag_threshold, n=n, out=out,
-    ).examples
+    """Prepare one corpus from both dumps together."""
+    return corpus.prepare_corpus(combine_post_dumps(spark, base), out or job_dir(spark, "prepare_corpus_from_both_dumps"), tag_threshold, n).examples
 
 
-def length_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return _prepared(spark, base, "length_distribution").profiles["length"]
+def length_distribution(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return corpus.profile_corpus(_posts(spark, base), out or job_dir(spark, "length_distribution"), "length")
 
 
-def split_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return _prepared(spark, base, "split_distribution").profiles["split"]
+def split_distribution(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return corpus.profile_corpus(_posts(spark, base), out or job_dir(spark, "split_distribution"), "split")
 
 
-def chosen_score_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return _prepared(spark, base, "chosen_score_distribution").profiles["score"]
+def chosen_score_distribution(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return corpus.profile_corpus(_posts(spark, base), out or job_dir(spark, "chosen_score_distribution"), "score")
 
 
-def tags_per_post_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return _prepared(spark, base, "tags_per_post_distribution").profiles["tags"]
+def tags_per_post_distribution(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return corpus.profile_corpus(_posts(spark, base), out or job_dir(spark, "tags_per_post_distribution"), "tags")
 
 
 # ---------------------------------------------------------------- stored examples

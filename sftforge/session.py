@@ -41,6 +41,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, unique_name(name))
 
 
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A job's own folder below the shared folder; each run replaces what the one before wrote there."""
+    return f"{shared_dir(spark)}/{name}"
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet, replacing what ``path`` held, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

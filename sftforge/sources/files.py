@@ -45,6 +45,11 @@ def read_run_folders(spark: SparkSession, root: str) -> DataFrame:
     return entries.join(states, "path", "left")
 
 
+def read_split_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``split, text`` of the JSON Lines below ``root/split=<split>/``; the schema is fixed, so no pass infers it."""
+    return spark.read.schema("text string, split string").json(root).select("split", "text")
+
+
 def read_example_folders(spark: SparkSession, root: str) -> DataFrame:
     """Stored examples under ``root/split=<s>/`` with their file and 0-based line number."""
     whole = (

@@ -8,7 +8,7 @@ import tiktoken
 
 from sftforge.operators import chat, curate, examples, tokens
 from sftforge.plans import streams
-from sftforge.plans.corpus import scoped_examples
+from sftforge.plans.corpus import prepare_corpus
 from tests.oracle import rows_of_spark
 
 POSTS = "post_id long, title string, question string, answers array<string>, answers_scores array<long>, tags array<string>"
@@ -89,7 +89,7 @@ def test_streams_read_tables_that_are_folders(spark, tmp_path, sf0001):
     assert got.count() > 0 and rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_tag_type_comes_from_the_schema(spark):
+def test_tag_type_comes_from_the_schema(spark, tmp_path):
     row = ("T", "Q", ["A"], [20])
     columns = "post_id long, title string, question string, answers array<string>, answers_scores array<int>"
     bare = spark.createDataFrame([(1, *row), (2, *row)], columns)
@@ -97,7 +97,8 @@ def test_tag_type_comes_from_the_schema(spark):
     strings = spark.createDataFrame([(1, *row, "<x><y>"), (2, *row, "<z><x>"), (3, *row, "<z>"), (4, *row, "<x>")], columns + ", tags string")
 
     def found(posts):
-        return sorted((r.post_id, r.scope, r.n_tags) for r in scoped_examples(posts, tag_threshold=2).collect())
+        prepared = prepare_corpus(posts, str(tmp_path / "out"), tag_threshold=2)
+        return sorted((r.post_id, r.scope, r.n_tags) for r in spark.read.parquet(prepared.sample_dir).collect())
 
     assert found(bare) == [(1, "all", None), (2, "all", None)]
     assert found(arrays.filter("post_id < 3")) == [(1, "tag_x", 2), (2, "tag_x", 2)]

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from sftforge.plans import jobs
-from sftforge.plans.corpus import scoped_examples
+from sftforge.plans.corpus import clean_examples
 from sftforge.session import read_table
 
 
@@ -30,7 +30,7 @@ def test_approx_tag_counts_within_eps(spark, folder):
 
 def test_approx_quartiles_rank_error(spark, folder):
     got = {(r.measure, r.stat): r.value for r in jobs.approx_profile_quartiles(spark, folder).collect()}
-    rows = scoped_examples(read_table(spark, folder, "posts"), tag_threshold=1 << 62).select("text_length", "score")
+    rows = clean_examples(read_table(spark, folder, "posts")).select("text_length", "score")
     values = {m: sorted(float(r[m]) for r in rows.collect() if r[m] is not None) for m in ("text_length", "score")}
     for (measure, stat), value in got.items():
         q = float(stat.rstrip("%")) / 100
