@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sftforge.functions.text import DEFAULT_INSTRUCTION, strip_sentinels, training_prompt, with_instruction_parts
 from sftforge.operators.sampling import head_per_group
 
+EXAMPLES_SCHEMA = "split string, part_file string, line_no bigint, text string"
 EXAMPLE_KEY = ("split", "part_file", "line_no")
 EVAL_SPLITS = ("validation", "test")
 DEFAULT_EVAL_ROWS = 500

@@ -11,7 +11,9 @@ row, and no shard is sorted in one task beyond its own examples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -134,6 +136,7 @@ def assign_train_batches(
     orders all blocks.
     """
     per_step = size * accum
+    blocks = cut_lineage(blocks.select(shard, "block_no"))
     keyed = blocks.select(
         F.col(shard).alias("_shard_key"),
         "block_no",
@@ -165,9 +168,10 @@ def assign_train_batches(
 
 
 def write_training_blocks(blocks: DataFrame, shard: str, out: str, epochs: int = 2, size: int = 4, accum: int = 2) -> None:
-    """Write each block once per epoch with its step and micro-batch.
+    """Write each block once per epoch with its step and micro-batch, in the order a trainer takes them.
 
-    The blocks are checkpointed first, so the schedule and the written
+    Rows and files follow ``(epoch, rank)``: reading the files by name, each from top to bottom,
+    gives the blocks step by step. The blocks are checkpointed first, so the schedule and the written
     blocks come from one computation of the packing.
     """
     blocks = cut_lineage(blocks)
@@ -175,35 +179,80 @@ def write_training_blocks(blocks: DataFrame, shard: str, out: str, epochs: int =
     (
         schedule.join(blocks, [shard, "block_no"])
         .select("epoch", "step", "micro_batch", "rank", shard, "block_no", "n_tokens", "input_ids")
+        .repartitionByRange("epoch", "rank")
+        .sortWithinPartitions("epoch", "rank")
         .write.mode("overwrite")
         .partitionBy("epoch")
         .parquet(out)
     )
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    """``id, token`` (bytes) of a byte-level vocabulary: a text file of base64 tokens and their ids."""
+def trainer_steps(blocks: DataFrame, peak: float = 2e-4, warmup: int = 100, save_every: int = 500) -> DataFrame:
+    """One row per optimizer step of written training blocks: its tokens, learning rate and whether it saves.
+
+    ``step`` counts from 1 through all epochs. The rate rises to ``peak`` over ``warmup`` steps and then falls
+    to zero along a cosine. ``tokens_seen`` is a running total over ranges of steps, so no task orders all steps.
+    """
+    per_step = blocks.groupBy((F.col("step") + 1).alias("step"), "epoch").agg(
+        F.count("*").cast("int").alias("n_blocks"), F.sum("n_tokens").cast("long").alias("n_tokens")
+    )
+    per_step = cut_lineage(per_step)
+    last = per_step.agg(F.max("step")).first()[0]
+    seen = bucketed_prefix_sum(per_step.withColumn("_all", F.lit(0)), "_all", "step", "n_tokens", name="_before")
+    k = F.col("step") - 1
+    falling = (F.lit(1.0) + F.cos(F.lit(math.pi) * (k - warmup) / F.lit(float(max((last or 0) - warmup, 1))))) * F.lit(peak / 2)
+    return seen.select(
+        "step",
+        F.col("epoch").cast("int").alias("epoch"),
+        "n_blocks",
+        "n_tokens",
+        (F.col("_before") + F.col("n_tokens")).alias("tokens_seen"),
+        F.when(k < warmup, F.lit(peak) * k / F.lit(float(warmup))).otherwise(falling).alias("learning_rate"),
+        (F.col("step") % save_every == 0).alias("saves"),
+    )
+
+
+def read_vocabulary(spark: SparkSession, path: str, special_ids: tuple[int, ...] = (), tokenizer_id: int = 0) -> DataFrame:
+    """A byte-level vocabulary as one row ``tokenizer_id, pieces, special_ids``.
+
+    ``path`` is a text file of base64 tokens and their ids, which run from 0 without gaps. ``pieces`` holds the
+    hexadecimal bytes of each token at the position of its id.
+    """
     parts = F.split("value", " ")
-    return spark.read.text(path).filter("value <> ''").select(parts[1].cast("int").alias("id"), F.unbase64(parts[0]).alias("token"))
+    tokens = spark.read.text(path).filter("value <> ''").select(parts[1].cast("int").alias("id"), F.hex(F.unbase64(parts[0])).alias("piece"))
+    pieces = F.sort_array(F.collect_list(F.struct("id", "piece")))["piece"]
+    gaps = F.raise_error(F.lit(f"the ids of {path} have gaps"))
+    special = F.array(*map(F.lit, special_ids)).cast("array<int>")
+    return tokens.agg(F.when(F.max("id") + 1 == F.count("*"), pieces).otherwise(gaps).alias("pieces")).select(
+        F.lit(tokenizer_id).cast("long").alias("tokenizer_id"), "pieces", special.alias("special_ids")
+    )
 
 
-def detokenize(df: DataFrame, vocab: DataFrame, key: str, ids: str = "input_ids", prompt_len: str | None = None) -> DataFrame:
-    """Decode ``ids`` to ``text``: the prompt and the special ids 0 and 1 are left out.
+def detokenize(replies: DataFrame, tokenizers: DataFrame, key: str, group_rows: int = 2048) -> DataFrame:
+    """``key, text, n_tokens`` of model replies, without their prompts and special tokens.
 
-    The first ``prompt_len`` ids of each row (none without the column) are the prompt. Tokens are pieces of
-    UTF-8, so their bytes are joined in order before they are decoded; a cut character becomes U+FFFD, as does an id that
-    the vocabulary lacks. Rows without ids decode to ``""``, a null array to null. ``vocab`` must fit on every
-    executor, as a tokenizer's vocabulary does. ``key`` is unique.
+    ``replies`` holds ``tokenizer_id, prompt_len, token_ids``; ``tokenizers`` is as :func:`read_vocabulary` returns it,
+    with one row for each tokenizer. Tokens are pieces of UTF-8, so their bytes are joined before they are decoded. A character
+    that is cut off becomes U+FFFD, as does an id that the vocabulary lacks. A reply without ids is an
+    empty text; one with null ids, or of an unknown tokenizer, has a null text.
+
+    An id is looked up by its position in the vocabulary, so no token becomes a row. As a vocabulary is much larger than a
+    reply, neighbouring replies of a tokenizer are gathered, ``group_rows`` at most, and each group meets its vocabulary
+    once. Where one tokenizer made most replies, its groups are split over tasks as a skewed join.
     """
-    skip = F.col(prompt_len) if prompt_len else F.lit(0)
-    kept = F.filter(F.slice(ids, skip + 1, F.lit(1 << 30)), lambda i: i > END_ID)
-    rows = df.select(F.col(key).alias("_key"), kept.alias("_ids"))
-    pieces = rows.select("_key", F.col("_ids").isNull().alias("_null"), F.posexplode_outer("_ids").alias("_pos", "id"))
-    token = F.when(F.col("id").isNotNull(), F.coalesce(F.hex("token"), F.lit("EFBFBD")))
-    named = pieces.join(F.broadcast(vocab), "id", "left").select("_key", "_null", F.struct("_pos", token.alias("hex")).alias("_piece"))
-    joined = named.groupBy("_key", "_null").agg(F.array_join(F.sort_array(F.collect_list("_piece"))["hex"], "").alias("_hex"), F.count("_piece.hex").cast("int").alias("_n"))
-    text = F.make_valid_utf8(F.unhex("_hex").cast("string"))
-    return joined.select(F.col("_key").alias(key), F.when(~F.col("_null"), text).alias("text"), F.when(~F.col("_null"), F.col("_n")).alias("n_tokens"))
+    near = F.floor(F.monotonically_increasing_id() / F.lit(group_rows))
+    row = F.struct(F.col(key).alias("key"), "prompt_len", "token_ids")
+    groups = replies.select("tokenizer_id", near.alias("near"), row.alias("r")).groupBy("tokenizer_id", "near").agg(F.collect_list("r").alias("rows"))
+    known = groups.join(tokenizers.select("tokenizer_id", "pieces", "special_ids"), "tokenizer_id", "left")
+
+    def reply(r: Column) -> Column:
+        ids = F.slice(r["token_ids"], r["prompt_len"] + 1, F.greatest(F.size(r["token_ids"]), F.lit(0)))
+        ids = F.filter(ids, lambda i: ~F.array_contains("special_ids", i))
+        return F.struct(r["key"].alias("key"), F.transform(ids, lambda i: F.coalesce(F.get("pieces", i), F.lit("EFBFBD"))).alias("hex"))
+
+    found = known.select(F.inline(F.transform("rows", reply)), F.col("pieces").isNotNull().alias("known"))
+    text = F.make_valid_utf8(F.unhex(F.array_join("hex", "")).cast("string"))
+    return found.select(F.col("key").alias(key), F.when(F.col("known"), text).alias("text"), F.when(F.col("known") & F.col("hex").isNotNull(), F.size("hex")).alias("n_tokens"))
 
 
 # Reference SQL (DuckDB) for the token operators.
@@ -308,3 +357,22 @@ def _packed_training_set_sql(max_len: int = DEFAULT_BLOCK_LEN) -> str:
 
 
 BUILD_PACKED_TRAINING_SET_SQL = _packed_training_set_sql()
+
+
+def trainer_steps_sql(blocks_sql: str) -> str:
+    """Steps of blocks with columns ``part_file, block_no, n_tokens``: two epochs, 8 blocks a step, warm-up 100, saves every 500."""
+    keys = f"SELECT part_file AS shard, block_no FROM ({blocks_sql})"
+    return f"""
+    WITH b AS MATERIALIZED ({blocks_sql}),
+    s AS (SELECT a.step + 1 AS step, a.epoch, count(*)::INT AS n_blocks, sum(b.n_tokens)::BIGINT AS n_tokens
+          FROM ({assign_train_batches_sql(keys)}) a JOIN b ON b.part_file = a.shard AND b.block_no = a.block_no
+          GROUP BY ALL)
+    SELECT step, epoch, n_blocks, n_tokens, (sum(n_tokens) OVER (ORDER BY step))::BIGINT AS tokens_seen,
+           CASE WHEN step <= 100 THEN 2e-4 * (step - 1) / 100
+                ELSE 1e-4 * (1 + cos(pi() * (step - 101) / (max(step) OVER () - 100))) END AS learning_rate,
+           step % 500 = 0 AS saves
+    FROM s
+    """
+
+
+EXPORT_TRAINING_RUN_SQL = trainer_steps_sql(BUILD_PACKED_TRAINING_SET_SQL)

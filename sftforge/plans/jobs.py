@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sftforge.operators import curate, examples as ex, models, profile, sampling, tags
 from sftforge.operators import tokens as tok
 from sftforge.plans import corpus
-from sftforge.session import job_dir, read_table, run_dir
+from sftforge.session import job_dir, read_table, write_table
 from sftforge.sources import posts as post_src
 
 
@@ -29,7 +29,7 @@ def _legacy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "examples")
+    return spark.read.schema(ex.EXAMPLES_SCHEMA).parquet(f"{base.rstrip('/')}/examples.parquet")
 
 
 # ---------------------------------------------------------------- posts
@@ -279,29 +279,48 @@ def assign_train_batches(spark: SparkSession, base: str) -> DataFrame:
     return tok.assign_train_batches(blocks, "shard")
 
 
-def build_packed_training_set(spark: SparkSession, base: str, max_len: int = tok.DEFAULT_BLOCK_LEN) -> DataFrame:
+def _write_packed(spark: SparkSession, base: str, out: str, max_len: int = tok.DEFAULT_BLOCK_LEN) -> DataFrame:
+    """Pack the train prompts, write the blocks of every epoch below ``out`` and read them back."""
+    prompts = tok.tokenize_words(_train_prompts(spark, base), "prompt", max_length=None)
+    blocks = tok.pack_blocks(prompts, "part_file", "line_no", max_len=max_len)
+    tok.write_training_blocks(blocks, "part_file", out)
+    return spark.read.parquet(out)
+
+
+def build_packed_training_set(spark: SparkSession, base: str, max_len: int = tok.DEFAULT_BLOCK_LEN, out: str | None = None) -> DataFrame:
     """Packed train blocks, written with their epoch, step and micro-batch.
 
-    The blocks are written once (Parquet, one folder per epoch) to a fresh
-    folder below the shared checkpoint folder and read back, so the schedule
+    The blocks are written once (Parquet, one folder per epoch) and read back, so the schedule
     and the blocks a trainer streams come from the same files.
     """
-    prompts = tok.tokenize_words(_train_prompts(spark, base), "prompt", max_length=None)
-    blocks = tok.pack_blocks(prompts, "part_file", "line_no", max_len=max_len)
-    out = run_dir(spark, "packed_training_set")
-    tok.write_training_blocks(blocks, "part_file", out)
-    return spark.read.parquet(out).filter(F.col("epoch") == F.lit(0)).select(
-        "part_file", "block_no", "n_tokens", "input_ids"
-    )
+    written = _write_packed(spark, base, out or job_dir(spark, "build_packed_training_set"), max_len)
+    return written.filter(F.col("epoch") == F.lit(0)).select("part_file", "block_no", "n_tokens", "input_ids")
 
 
-def detokenize_ids(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
-    """The text of every tokenised example.
+def export_training_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Everything a trainer needs for a run: the packed blocks in step order, and each step's tokens, learning rate and saves.
 
-    ``vocabulary`` is a file of base64 tokens and ids; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+    Writes ``blocks/`` and ``steps/`` (Parquet) below ``out`` and returns the steps.
+    """
+    out = out or job_dir(spark, "export_training_run")
+    blocks = _write_packed(spark, base, os.path.join(out, "blocks"))
+    return write_table(tok.trainer_steps(blocks), os.path.join(out, "steps"))
+
+
+def detokenize_ids(spark: SparkSession, base: str, vocabulary: str | None = None, special_ids: tuple[int, ...] = ()) -> DataFrame:
+    """The text of every tokenised example, which holds no prompt.
+
+    ``vocabulary`` is a file of base64 tokens and ids; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``,
+    which has no special tokens.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return tok.detokenize(read_table(spark, base, "token_rows"), tok.read_vocabulary(spark, path), "example_id")
+    rows = read_table(spark, base, "token_rows").select("example_id", F.lit(0).cast("long").alias("tokenizer_id"), F.lit(0).alias("prompt_len"), F.col("input_ids").alias("token_ids"))
+    return tok.detokenize(rows, tok.read_vocabulary(spark, path, special_ids), "example_id")
+
+
+def detokenize_replies(spark: SparkSession, base: str) -> DataFrame:
+    """The text of every model reply, decoded with the vocabulary of the model that wrote it."""
+    return tok.detokenize(read_table(spark, base, "reply_ids"), read_table(spark, base, "tokenizers"), "reply_id")
 
 
 def tag_scope_report(spark: SparkSession, base: str, tag_threshold: int = tags.DEFAULT_TAG_THRESHOLD) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 
 from sftforge.operators import chat, curate, examples, tokens
-from sftforge.plans import streams
+from sftforge.plans import jobs, streams
 from sftforge.plans.corpus import prepare_corpus
 from tests.oracle import rows_of_spark
 
@@ -54,15 +54,50 @@ def test_request_validation(spark, body, error):
 def test_detokenize_returns_the_text(spark):
     folder = os.environ["TOKENIZER_DIR"]
     path = os.path.join(folder, "byte_bpe_50k.tiktoken")
-    vocab = tokens.read_vocabulary(spark, path)
-    ranks = {bytes(r.token): r.id for r in vocab.collect()}
+    vocab = tokens.read_vocabulary(spark, path, special_ids=(50, 51))
+    ranks = {bytes.fromhex(p): i for i, p in enumerate(vocab.first().pieces)}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    text = "Größe 東京 café, it's 42 naïve 🙂"
-    rows = [(1, encoding.encode_ordinary(text), 0), (2, encoding.encode_ordinary("Question: why"), 2), (3, [], 0), (4, None, 0), (5, [999_999], 0)]
-    frame = spark.createDataFrame(rows, "id long, input_ids array<int>, prompt int")
-    got = {r.id: r.text for r in tokens.detokenize(frame, vocab, "id", prompt_len="prompt").collect()}
-    assert got == {1: text, 2: " why", 3: "", 4: None, 5: "�"}
+    encode = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    text, quoted = "Größe 東京 café, it's 42 naïve 🙂", 'Wow! He said "stop" now'
+    emoji = encode("🙂")
+    rows = [
+        (1, 0, 0, encode(text)), (2, 0, 2, encode("Question: why")), (3, 0, 0, []), (4, 0, 0, None), (5, 0, 0, [999_999]),
+        (6, 0, 0, encode(quoted)), (7, 0, 9, [1, 2]), (8, 0, 1, [50, *encode("a b"), 51, 51]), (9, 0, 0, emoji[:-1]), (10, 1, 0, [5]),
+    ]
+    frame = spark.createDataFrame(rows, "id long, tokenizer_id long, prompt_len int, token_ids array<int>")
+    got = {r.id: r.text for r in tokens.detokenize(frame, vocab, "id", group_rows=2).collect()}
+    assert got == {1: text, 2: " why", 3: "", 4: None, 5: "\ufffd", 6: quoted, 7: "", 8: "a b", 9: "\ufffd", 10: None}
+
+
+def test_replies_are_decoded_with_their_own_vocabulary(spark, sf0001):
+    read = lambda name: spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).collect()
+    known = {t.tokenizer_id: ([bytes.fromhex(p) for p in t.pieces], set(t.special_ids)) for t in read("tokenizers")}
+    want = {}
+    for r in read("reply_ids"):
+        pieces, special = known[r.tokenizer_id]
+        ids = None if r.token_ids is None else [i for i in r.token_ids[r.prompt_len:] if i not in special]
+        want[r.reply_id] = (None, None) if ids is None else (b"".join(pieces[i] for i in ids).decode(errors="replace"), len(ids))
+    assert {r.reply_id: (r.text, r.n_tokens) for r in jobs.detokenize_replies(spark, sf0001).collect()} == want
+
+
+def test_exported_blocks_follow_the_steps(spark, data_dir, tmp_path):
+    """Files read by name, each from top to bottom, give every block step by step."""
+    steps = jobs.export_training_run(spark, os.path.join(data_dir, "sf0.01"), str(tmp_path)).orderBy("step").collect()
+    found = []
+    for epoch in ("epoch=0", "epoch=1"):
+        for file in sorted((tmp_path / "blocks" / epoch).glob("*.parquet")):
+            found += pq.ParquetFile(file).read().to_pylist()
+    assert [r["rank"] for r in found] == [*range(len(found) // 2)] * 2
+    assert [r["step"] for r in found] == sorted(r["step"] for r in found)
+    assert steps[-1].tokens_seen == sum(len(r["input_ids"]) for r in found) and steps[0].learning_rate == 0
+    assert [s.step for s in steps] == [*range(1, found[-1]["step"] + 2)]
+
+
+def test_learning_rate_over_a_long_run(spark):
+    blocks = spark.range(1100).selectExpr("id AS step", "int(id >= 550) AS epoch", "5 AS n_tokens")
+    steps = {r.step: r for r in tokens.trainer_steps(blocks).collect()}
+    assert [steps[k].learning_rate for k in (1, 51, 101, 601)] == [0, pytest.approx(1e-4), pytest.approx(2e-4), pytest.approx(1e-4)]
+    assert steps[1100].tokens_seen == 5500 and [k for k, r in steps.items() if r.saves] and {k for k, r in steps.items() if r.saves} == {500, 1000}
 
 
 def test_training_prompt_and_head(spark):
