@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from sftforge.session import shared_dir, unique_name
 
@@ -98,17 +98,19 @@ def annotate(docs: DataFrame, text: str, fields: str, run: Callable[[np.ndarray,
     returns one array per new column.
     """
     new = StructType.fromDDL(fields)
-    kept = docs.drop(*[f for f in new.names if f != text])
-    rows = kept.withColumn("text to read", F.col(text).cast("string"))
+    rows = kept = docs.drop(*[f for f in new.names if f != text])
+    in_place = text not in new.names and docs.schema[text].dataType == StringType()
+    if not in_place:
+        rows = kept.withColumn("text to read", F.col(text).cast("string"))
     if text in new.names:
-        kept = kept.drop(text)
-        rows = rows.drop(text)
+        kept, rows = kept.drop(text), rows.drop(text)
+    at, width = kept.columns.index(text) if in_place else len(kept.columns), len(kept.columns)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, starts, data in text_blocks(batch.column(batch.num_columns - 1)):
+            for first, starts, data in text_blocks(batch.column(at)):
                 part = batch.slice(first, len(starts) - 1)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *run(starts, data)], names=[*batch.schema.names[:-1], *new.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[:width], *run(starts, data)], names=[*batch.schema.names[:width], *new.names])
 
     return rows.mapInArrow(each, StructType([*kept.schema.fields, *new.fields]))
 

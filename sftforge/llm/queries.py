@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftforge.llm import decontaminate, language, mixing, pii, quality, secrets, simhash, token_store, toxicity, warc
+from sftforge.llm import byte_bpe, decontaminate, language, mixing, pii, quality, secrets, simhash, token_store, toxicity, warc
 from sftforge.llm.common import held_out
 from sftforge.session import read_table
 
@@ -58,6 +58,17 @@ def token_ids(spark: SparkSession, base: str, tokenizer: str | None = None) -> D
     return token_store.tokenize_documents(read_table(spark, base, "documents"), path)
 
 
+def byte_pair_ids(spark: SparkSession, base: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    ``ranks`` is a vocabulary of base64 tokens and ranks; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+    """
+    vocabulary = byte_bpe.read_vocabulary(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), vocabulary)
+    counted = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_bpe.decode_ids(counted, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def web_archive(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages to WARC archives and read every record back."""
     return warc.archive_pages(read_table(spark, base, "pages"))

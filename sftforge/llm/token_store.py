@@ -12,13 +12,10 @@ every document, a JSON directory of these sections, its length as 8 bytes, and t
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
-import sys
 import zlib
 from collections.abc import Iterator
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +30,7 @@ from sftforge.session import shared_dir, unique_name
 
 MARK = b"DACT"
 RANK_BYTES = 64
-MOST_REMEMBERED = 1_500_000
+MOST_REMEMBERED_BYTES = 64 << 20
 # White space as the byte-level split pattern sees it (Unicode White_Space).
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
@@ -46,6 +43,7 @@ class UnitEncoder:
     Byte-level BPE never merges across the start of a word, so the ids of a
     text are those of its words with their leading space. New words are encoded
     together, one a line. Texts with a special token's string are encoded whole.
+    An encoder serves one task; what it remembers is bounded in bytes and goes with it.
     """
 
     def __init__(self, definition: str):
@@ -59,6 +57,7 @@ class UnitEncoder:
         self.stops = {c: self.encode_whole(c) for c in ".,"}
         self.words: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
+        self.held = 0
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
@@ -66,6 +65,7 @@ class UnitEncoder:
     def _encode_lines(self, lines: list[str]) -> list[bytes]:
         """The ids of many short texts, which don't end in white space, from few calls."""
         mark, found = np.frombuffer(self.newline, "<u4")[0], []
+        self.held += 160 * len(lines) + sum(map(len, lines))
         for at in range(0, len(lines), 100):
             part = lines[at : at + 100]
             ids = np.frombuffer(self.encode_whole("\n".join(part)), "<u4")
@@ -104,23 +104,14 @@ class UnitEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) + len(self.units) > MOST_REMEMBERED:
-            self.words, self.units = {}, {}
+        if self.held > MOST_REMEMBERED_BYTES:
+            self.words, self.units, self.held = {}, {}, 0
         whole = [not self.by_word or (self.special is not None and self.special.search(t) is not None) for t in texts]
         plain = [not w and not any(x in t for x in UNUSUAL) for t, w in zip(texts, whole)]
         quick = iter(self._by_words([t for t, p in zip(texts, plain) if p]))
         return [next(quick) if p else self.encode_whole(t) if w else self._by_units(t) for t, w, p in zip(texts, whole, plain)]
 
 
-def encoder(definition: str) -> UnitEncoder:
-    """One encoder per worker process and tokenizer; what it remembers serves all tasks of the process."""
-    kept = sys.modules.setdefault("token_store_encoders", ModuleType("token_store_encoders")).__dict__
-    name = hashlib.sha256(definition.encode()).hexdigest()
-    if name not in kept:
-        kept[name] = UnitEncoder(definition)
-    return kept[name]
-
-
 def write_tokens(out, documents: list[bytes]) -> None:
     """Write documents, each given as little-endian 32-bit ids, as one file."""
     ids = np.frombuffer(b"".join(documents), "<u4")
@@ -213,7 +204,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, key: str = "
     kind = docs.schema[key].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = encoder(definition).encode, TaskContext.get().partitionId(), 0
+        encode, part, number = UnitEncoder(definition).encode, TaskContext.get().partitionId(), 0
         keys, waiting, size = [], [], 0
 
         def flush() -> pa.RecordBatch:
