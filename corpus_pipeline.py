@@ -18,14 +18,24 @@ from sftforge.llm.common import held_out, stored
 from sftforge.session import read_table
 
 
+def own_names(docs: DataFrame) -> DataFrame:
+    """Rename the documents' columns, so that those that an operator adds cannot replace them."""
+    return docs.toDF(*[f"own {c}" for c in docs.columns])
+
+
+def documents(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows derived from :func:`own_names`."""
+    return rows.select(*[F.col(f"`own {c}`").alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents whose text is in one of the languages that the corpus has labels for.
 
-    Texts that are null, have no letter, or share no n-gram with any language go.
+    Texts that are null or have no letter go.
     """
     filters = language.fit_language_filters(docs.filter(~held_out(F.col("doc_id"))))
-    scored = language.identify_languages(docs.withColumn("own text", F.col("text")), filters, "own text")
-    return scored.filter((F.col("lang_pred") != language.NO_LANGUAGE) & (F.col("score") > 0)).select(*docs.columns)
+    scored = language.identify_languages(own_names(docs), filters, "own text")
+    return documents(docs, scored.filter(F.col("lang_pred") != language.NO_LANGUAGE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,8 +50,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Lay the documents out in the order of the mix; small sources come more than once."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*docs.columns)
+    mixed = mixing.mix_sources(own_names(docs), source="own source", key="own doc_id")
+    return documents(docs, mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position"))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
