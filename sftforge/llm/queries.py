@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftforge.llm import byte_bpe, decontaminate, language, mixing, pii, quality, secrets, simhash, token_store, toxicity, warc
+from sftforge.llm import byte_bpe, decontaminate, language, mixing, pii, quality, secrets, simhash, token_store, toxicity, warc, whitening
 from sftforge.llm.common import held_out
 from sftforge.session import read_table
 
@@ -69,6 +69,23 @@ def byte_pair_ids(spark: SparkSession, base: str, ranks: str | None = None) -> D
     return byte_bpe.decode_ids(counted, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding's coordinates on the four leading components, one row for each, with the quality of the fit."""
+    vectors = whitening.whole_steps(read_table(spark, base, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.element_at(F.array(*map(F.lit, model.explained.tolist())) if model else F.array(F.lit(None).cast("double")), F.col("at") + 1)
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained.alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
 def web_archive(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages to WARC archives and read every record back."""
     return warc.archive_pages(read_table(spark, base, "pages"))
