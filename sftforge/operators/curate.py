@@ -18,32 +18,32 @@ MIN_ANSWER_SCORE = 10
 
 
 def rank_answers(posts: DataFrame) -> DataFrame:
-    """Add ``best``, the post's greatest pair of ``votes`` and answer ``text``.
+    """Add ``best``, the post's greatest pair of ``score`` and answer ``text``.
 
     The shorter array counts as padded with nulls, and a null ranks lowest. A post
     whose answers or scores are null has no pair, hence no best answer.
     """
-    pairs = F.arrays_zip(F.col("answers_scores").alias("votes"), F.col("answers").alias("text"))
+    pairs = F.arrays_zip(F.col("answers_scores").alias("score"), F.col("answers").alias("text"))
     return posts.withColumn("best", F.array_max(pairs))
 
 
-def votes_or_default() -> F.Column:
-    """Votes of the best answer; -1 stands for none."""
-    return F.ifnull(F.col("best.votes").cast("long"), F.lit(-1).cast("long"))
+def score_or_default() -> F.Column:
+    """Score of the best answer; -1 stands for none."""
+    return F.coalesce(F.col("best.score").cast("long"), F.lit(-1).cast("long"))
 
 
 def question_or_empty() -> F.Column:
-    return F.ifnull("question", F.lit(""))
+    return F.coalesce("question", F.lit(""))
 
 
 def is_answered() -> F.Column:
     """``answers`` is non-null with at least one element (null elements count)."""
-    return F.ifnull(F.size("answers") > 0, F.lit(False))
+    return F.coalesce(F.size("answers") > 0, F.lit(False))
 
 
 def rules(min_score: int = MIN_ANSWER_SCORE) -> list[F.Column]:
     """The curation rules over ranked posts, in the order they apply."""
-    return [is_answered(), votes_or_default() > min_score, ~is_blank("title"), ~is_blank("best.text")]
+    return [is_answered(), score_or_default() > min_score, ~is_blank("title"), ~is_blank("best.text")]
 
 
 def one_per_post(rows: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def one_per_post(rows: DataFrame) -> DataFrame:
 
 def best_answer(posts: DataFrame) -> DataFrame:
     """``post_id, best_answer, best_score`` for every post, copies counted once."""
-    return one_per_post(rank_answers(posts).selectExpr("post_id", "best.text AS best_answer", "CAST(best.votes AS BIGINT) AS best_score"))
+    return one_per_post(rank_answers(posts).selectExpr("post_id", "best.text AS best_answer", "CAST(best.score AS BIGINT) AS best_score"))
 
 
 def fill_post_defaults(posts: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def curated_columns(ranked: DataFrame, *extra: str) -> DataFrame:
         "title",
         question_or_empty().alias("question_body"),
         F.col("best.text").alias("answer_body"),
-        votes_or_default().alias("score"),
+        score_or_default().alias("score"),
         *extra,
     )
 
@@ -78,7 +78,7 @@ def filter_answered(posts: DataFrame) -> DataFrame:
 
 def filter_min_score(posts: DataFrame, min_score: int = MIN_ANSWER_SCORE) -> DataFrame:
     """Posts whose chosen answer's score is strictly above ``min_score``."""
-    scored = rank_answers(posts).select("post_id", votes_or_default().alias("score"))
+    scored = rank_answers(posts).select("post_id", score_or_default().alias("score"))
     return one_per_post(scored.filter(F.col("score") > min_score))
 
 

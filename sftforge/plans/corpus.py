@@ -177,6 +177,31 @@ def prepare_corpus(
     )
 
 
+def corpus_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The complete versions of a stored corpus, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in done)
+
+
+def refresh_corpus(posts: DataFrame, folder: str) -> DataFrame:
+    """Bring the corpus stored in ``folder`` up to date with a newer dump, and return what changed.
+
+    The corpus is every clean post's ``post_id, split, text``. Each refresh writes a new ``version=<n>`` beside the
+    last one, which readers may still use; the first stores the whole corpus. Returns ``post_id, change, split, text``:
+    ``added``, ``changed`` or ``removed`` (text null). Posts whose text is the same, to the character, give no row.
+    """
+    spark, found = posts.sparkSession, corpus_versions(posts.sparkSession, folder)
+    number = found[-1] + 1 if found else 0
+    new = write_table(clean_examples(posts).select("post_id", "split", "text"), os.path.join(folder, f"version={number}"))
+    old = spark.read.schema(new.schema).parquet(os.path.join(folder, f"version={found[-1]}")) if found else new.limit(0)
+    both = old.select("post_id", F.col("split").alias("old_split"), F.col("text").alias("old")).join(new, "post_id", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("text").isNull(), "removed").otherwise("changed")
+    changed = both.filter(~F.col("old").eqNullSafe(F.col("text")))
+    return changed.select("post_id", change.alias("change"), F.coalesce("split", "old_split").alias("split"), "text")
+
+
 def prepare_dumps(
     dumps: dict[str, DataFrame],
     out_dir: str,

@@ -12,6 +12,7 @@ folder is used.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,19 @@ def stream_chat_prompts(
 OBJECT_COLUMNS = ["request_id", "chunk_no", "id", "object", "created", "content", "finish_reason"]
 
 
+def answer_requests(rows: DataFrame, model_name: str = chat.DEFAULT_MODEL_NAME) -> DataFrame:
+    """Completion objects, with their JSON text, from rows that hold a ``request`` or one ``piece`` of its reply.
+
+    A request delivered twice is answered once. Pieces of requests that are unknown or invalid give nothing.
+    """
+    requests = rows.filter(F.col("request").isNotNull()).select("request_id", "request.*").dropDuplicates(["request_id"])
+    served = chat.parse_requests(requests).filter(F.col("valid")).select("request_id", "received_at", "stream")
+    pieces = rows.filter(F.col("piece").isNotNull()).select("request_id", "piece.*").join(served.select("request_id"), "request_id", "left_semi")
+    records = chat.record_json(chat.completion_records(served, chat.assemble_pieces(pieces), model_name).withColumn("chunk_no", F.lit(0)))
+    chunks = chat.chunk_json(chat.completion_chunks(served, pieces, model_name))
+    return records.select(*OBJECT_COLUMNS, F.col("value").alias("json")).unionByName(chunks.select(*OBJECT_COLUMNS, F.col("value").alias("json")))
+
+
 def stream_chat_completions(
     spark: SparkSession,
     base: str,
@@ -96,44 +110,17 @@ def stream_chat_completions(
 ) -> DataFrame:
     """Answer arriving requests: one record, or a chunk sequence for streaming requests.
 
-    Each micro-batch writes its quarantined requests and its completion
-    objects (rows plus the JSON text) to ``batch_id=<n>`` folders; a replayed
-    batch overwrites its own folders, and the request-id state drops
-    redeliveries, so every request is answered exactly once.
+    Requests and pieces are one stream, keyed by request. Whichever arrives later, in whatever batch or run,
+    brings the request's objects up to date. Invalid requests go to a sink of their own, ``quarantine/``.
     """
     out = _out(spark, "stream_chat_completions", out)
-    pieces_path = _table(base, "generation_pieces")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        inc.overwrite_batch(batch, os.path.join(out, "parsed"), batch_id)
-        parsed = session.read.parquet(os.path.join(out, "parsed", f"{inc.BATCH_COLUMN}={batch_id}"))
-        inc.overwrite_batch(
-            parsed.filter(~F.col("valid")).select(
-                "request_id", "client_id", "received_at", "body", F.col("error").alias("reason")
-            ),
-            os.path.join(out, "quarantine"),
-            batch_id,
-        )
-        served = parsed.filter(F.col("valid")).select("request_id", "received_at", "stream")
-        pieces = session.read.parquet(pieces_path).join(served.select("request_id"), "request_id", "left_semi")
-        records = chat.completion_records(served, chat.assemble_pieces(pieces), model_name)
-        chunks = chat.completion_chunks(served, pieces, model_name)
-        record_rows = chat.record_json(records.withColumn("chunk_no", F.lit(0))).select(
-            *OBJECT_COLUMNS, F.col("value").alias("json")
-        )
-        chunk_rows = chat.chunk_json(chunks).select(*OBJECT_COLUMNS, F.col("value").alias("json"))
-        inc.overwrite_batch(record_rows.unionByName(chunk_rows), os.path.join(out, "objects"), batch_id)
-
-    query = (
-        _requests_stream(spark, base, files_per_trigger)
-        .writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    stream_request_quarantine(spark, base, os.path.join(out, "quarantine"), files_per_trigger)
+    request, piece = F.struct("client_id", "sent_at", "received_at", "body"), F.struct("seq", "piece")
+    requests = _table_stream(spark, base, "chat_requests", inc.CHAT_REQUESTS_SCHEMA, files_per_trigger).select("request_id", request.alias("request"))
+    pieces = _table_stream(spark, base, "generation_pieces", inc.GENERATION_PIECES_SCHEMA, files_per_trigger).select("request_id", piece.alias("piece"))
+    query = inc.keyed_refresh(requests.unionByName(pieces, allowMissingColumns=True), ["request_id"], partial(answer_requests, model_name=model_name), out)
     inc.run_until_caught_up(query)
-    return spark.read.parquet(os.path.join(out, "objects")).select(*OBJECT_COLUMNS)
+    return inc.current_result(spark, out, ["request_id"]).select(*OBJECT_COLUMNS)
 
 
 def stream_assemble_completions(

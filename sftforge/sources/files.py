@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sftforge.session import write_table
+
 STATE_FILE = "trainer_state.json"
 
 
@@ -50,6 +52,22 @@ def read_split_folders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("text string, split string").json(root).select("split", "text")
 
 
+def number_stored_examples(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
+    """``split, row_no, text`` of the JSON Lines below ``root/split=<split>/``, numbered from 0 in each split.
+
+    Rows follow the files by name and each file from top to bottom. Large files are read in parts by many
+    tasks: rows are numbered within their part, and each part starts after the rows of all earlier parts. The parts are
+    counted from one written scan (``work_dir``), so numbers and counts agree. Every line keeps its number, also one without a text.
+    """
+    place = ["split", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.schema("text string, split string").json(root)
+    rows = write_table(lines.select(*place, F.monotonically_increasing_id().alias("id"), "text"), work_dir)
+    parts = rows.groupBy("split", "file", "start").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("split").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("split", "file", "start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(parts, ["split", "file", "start"]).select("split", (F.col("id") + F.col("shift")).alias("row_no"), "text")
+
+
 def read_example_folders(spark: SparkSession, root: str) -> DataFrame:
     """Stored examples under ``root/split=<s>/`` with their file and 0-based line number."""
     whole = (

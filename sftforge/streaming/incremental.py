@@ -59,6 +59,7 @@ CHECKPOINT_FILES_SCHEMA = StructType(
 )
 
 BATCH_COLUMN = "batch_id"
+BUCKET_COLUMN = "key_bucket"
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -99,29 +100,32 @@ def keyed_refresh(
     compute: Callable[[DataFrame], DataFrame],
     out: str,
     trigger_available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep ``compute`` of the rows landed so far current for every key, incrementally.
 
-    Per micro-batch: the batch's rows are landed under ``out/landed``; the
-    keys it touched are recorded under ``out/touched``; ``compute`` runs over
-    the landed rows of those keys only, and its rows go to ``out/result``,
-    tagged with the batch.  :func:`current_result` reads the latest rows of
+    Per micro-batch: the batch's rows are landed under ``out/landed``, in
+    folders by a hash of the key; the keys it touched are recorded under ``out/touched``;
+    ``compute`` runs over the landed rows of those keys only, from the folders that can hold them, and its
+    rows go to ``out/result``, tagged with the batch.  :func:`current_result` reads the latest rows of
     each key.  Progress is kept in ``out/checkpoint``.
     """
     landed_dir = os.path.join(out, "landed")
     touched_dir = os.path.join(out, "touched")
     result_dir = os.path.join(out, "result")
-    schema = stream.schema
+    stored = StructType([*stream.schema.fields, StructField(BUCKET_COLUMN, IntegerType())])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        overwrite_batch(batch, landed_dir, batch_id)
-        this_batch = spark.read.schema(schema).parquet(os.path.join(landed_dir, f"{BATCH_COLUMN}={batch_id}"))
-        touched = this_batch.select(*keys).distinct()
+        rows = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        here = os.path.join(landed_dir, f"{BATCH_COLUMN}={batch_id}")
+        rows.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(here)
+        touched = spark.read.schema(stored).parquet(here).select(*keys, BUCKET_COLUMN).distinct()
         overwrite_batch(touched, touched_dir, batch_id)
-        touched = spark.read.parquet(os.path.join(touched_dir, f"{BATCH_COLUMN}={batch_id}"))
-        landed = read_batches(spark, landed_dir, schema).filter(F.col(BATCH_COLUMN) <= F.lit(batch_id))
-        rows = compute(landed.drop(BATCH_COLUMN).join(touched, keys, "left_semi"))
+        touched = spark.read.schema(touched.schema).parquet(os.path.join(touched_dir, f"{BATCH_COLUMN}={batch_id}"))
+        where = [r[0] for r in touched.select(BUCKET_COLUMN).distinct().collect()]
+        landed = read_batches(spark, landed_dir, stored).filter((F.col(BATCH_COLUMN) <= F.lit(batch_id)) & F.col(BUCKET_COLUMN).isin(where))
+        rows = compute(landed.drop(BATCH_COLUMN, BUCKET_COLUMN).join(touched.drop(BUCKET_COLUMN), keys, "left_semi"))
         overwrite_batch(rows, result_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(per_batch).option(
