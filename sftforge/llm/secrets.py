@@ -9,8 +9,7 @@ that share of false discoveries small. Only SQL functions are used.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,20 +93,27 @@ def _spans(found: Column, kind: str) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
 
-def length_thresholds(tokens: DataFrame, false_share: float = 0.05) -> dict[str, float]:
+def length_thresholds(tokens: DataFrame, false_share: float = 0.05, least: int = 30) -> dict[str, float]:
     """For each ``class`` the least p-value above which at most ``false_share`` of the tokens are not random.
 
-    Random tokens have uniform p-values, so twice the number above 1/2, plus one for
-    small classes, estimates how many there are. Classes ending in ``plain`` hold mostly words and numbers and
-    do without the one. Classes are few, as lengths enter by their power of two.
+    Random tokens have uniform p-values, so twice the number above 1/2 estimates how many there are. A class of fewer than
+    ``least`` tokens is judged with the other lengths of its alphabet. Where these are too few as well,
+    nothing tells names from random tokens but the p-value itself, which must exceed 0.1. Classes ending
+    in ``plain`` hold mostly words and numbers and are always judged by the estimate. Classes are few, as lengths enter by their power of two.
     """
-    steps = [0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4]
-    counts = [F.sum((F.col("p") > t).cast("long")).alias(f"above{i}") for i, t in enumerate([*steps, 0.5])]
+    steps = [0.0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
+    counts = [F.sum((F.col("p") >= t).cast("long")).alias(f"above{i}") for i, t in enumerate(steps)]
+    classes = {r["class"]: np.array(r[1:]) for r in tokens.groupBy("class").agg(*counts).collect()}
+    alphabet = lambda name: (name.split("-")[0], name.endswith("plain"))
+    pooled = {a: sum(n for c, n in classes.items() if alphabet(c) == a) for a in map(alphabet, classes)}
     thresholds = {}
-    for row in tokens.groupBy("class").agg(*counts).collect():
-        random = 2 * (row[f"above{len(steps)}"] + (not row["class"].endswith("plain")))
-        fits = [t for i, t in enumerate(steps) if row[f"above{i}"] and 1 - random * (1 - t) / row[f"above{i}"] <= false_share]
-        thresholds[row["class"]] = min(fits, default=0.5)
+    for name, above in classes.items():
+        above = above if above[0] >= least else pooled[alphabet(name)]
+        if above[0] < least and not name.endswith("plain"):
+            thresholds[name] = 0.1
+            continue
+        fits = [t for t, n in zip(steps[1:-1], above[1:-1]) if n and 1 - 2 * above[-1] * (1 - t) / n <= false_share]
+        thresholds[name] = min(fits, default=0.5)
     return thresholds
 
 
