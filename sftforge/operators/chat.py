@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sftforge.session import cut_lineage
+
 # Serving defaults for generation settings that are absent, null or zero.
 DEFAULT_MAX_TOKENS = 512
 DEFAULT_TEMPERATURE = 0.7
@@ -228,7 +230,8 @@ def turns_to_messages(turns: DataFrame) -> DataFrame:
     """Group a table of conversation turns into ordered message arrays.
 
     Whole repeated rows count once.  A conversation with a null turn, role
-    or text, or two different rows for one turn, is dropped.
+    or text, or two different rows for one turn, is dropped.  ``turns`` holds
+    the turn of each message.
     """
     rows = turns.dropDuplicates()
     broken = F.col("turn").isNull() | F.col("role").isNull() | F.col("text").isNull()
@@ -244,6 +247,7 @@ def turns_to_messages(turns: DataFrame) -> DataFrame:
         F.transform("_t", lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))).alias(
             "messages"
         ),
+        F.col("_t.turn").alias("turns"),
     )
 
 
@@ -361,6 +365,46 @@ def chat_usage(requests: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
+def link_threads(requests: DataFrame, key: list[str], messages: str = "messages") -> DataFrame:
+    """Find for each request the one whose message history it continues.
+
+    Clients resend the whole history with each new message.  A request's
+    parent is the one with the most messages among those whose messages are,
+    in role and text, the first ones of this request; of several with the same
+    messages, the one with the smallest ``key``.  The result has the key
+    columns, ``n_messages``, the parent's key as ``parent_<column>``,
+    ``prompt_tokens`` of all texts and ``known_tokens`` of the parent's.
+
+    Each beginning of a history is named by a digest that builds on the one
+    before it, so no text is shuffled, and there are as many digests as messages
+    in the requests.  Equal requests meet in partial aggregates.  A null role or
+    text equals only null; a request without messages has no parent and is
+    nobody's parent.
+    """
+    part = lambda text: F.coalesce(F.sha2(text.cast("binary"), 256), F.lit("-"))
+    begin = F.array().cast("array<struct<digest:string,tokens:bigint>>")
+
+    def add(done: Column, message: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        name = F.concat(F.coalesce(last["digest"], F.lit("")), part(message["role"]), part(message["content"]))
+        tokens = F.coalesce(F.regexp_count(message["content"], F.lit(TOKEN)).cast("long"), F.lit(0))
+        return F.array_append(done, F.struct(F.sha2(name.cast("binary"), 256).alias("digest"), (F.coalesce(last["tokens"], F.lit(0)) + tokens).alias("tokens")))
+
+    histories = cut_lineage(requests.select(F.struct(*key).alias("_key"), F.aggregate(messages, begin, add).alias("_history")))
+    whole = F.try_element_at("_history", F.lit(-1))["digest"]
+    first = histories.groupBy(whole.alias("digest")).agg(F.min("_key").alias("_parent")).filter("digest IS NOT NULL")
+    beginnings = histories.select("_key", F.size("_history").alias("_size"), F.posexplode_outer("_history").alias("_at", "_begin"))
+    beginnings = beginnings.select("_key", "_size", (F.col("_at") + 1).alias("_n"), "_begin.*")
+    known = F.when((F.col("_n") < F.col("_size")) & F.col("_parent").isNotNull(), F.struct("_n", "_parent", "tokens"))
+    linked = beginnings.join(first, "digest", "left").groupBy("_key").agg(
+        F.greatest(F.max("_size"), F.lit(0)).alias("n_messages"), F.max(known).alias("_known"), F.coalesce(F.max("tokens"), F.lit(0)).alias("prompt_tokens")
+    )
+    return linked.select(
+        "_key.*", "n_messages", *[F.col(f"_known._parent.{c}").alias(f"parent_{c}") for c in key],
+        "prompt_tokens", F.coalesce("_known.tokens", F.lit(0)).alias("known_tokens"),
+    )
+
+
 def _created(received_at: str = "received_at") -> Column:
     """Whole seconds since the epoch, rounded down."""
     return F.floor(F.unix_micros(F.col(received_at)) / F.lit(1_000_000)).cast("long")

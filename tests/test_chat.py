@@ -189,3 +189,24 @@ def test_reply_tokens_do_not_depend_on_the_cuts(spark):
     rows = [(r, i, p) for r, parts in cuts.items() for i, p in enumerate(parts)]
     got = chat.reply_tokens(spark.createDataFrame(rows, "request_id long, seq int, piece string"), bucket=2)
     assert {r.request_id: r.completion_tokens for r in got.collect()} == {1: 2, 2: 2, 3: 2, 5: 0}
+
+
+def test_threads_of_resent_histories(spark):
+    """Made-up histories; brute force over all pairs."""
+    a, b, c, n = _msg("user", "Hi there"), _msg("assistant", "Hello"), _msg("user", "Bye\nnow  then"), _msg("tool", None)
+    histories = [[a], [a, b], [a], [a, b, c], [c, b], [a, b, c, n, a], [a, b, c, n], [], None, [_msg("user", "Hi"), a], [_msg("userHi", " there")], [b] * 40, [b] * 7]
+    rows = [(i % 2, i, h) for i, h in enumerate(histories)]
+    frame = spark.createDataFrame(rows, f"client int, id long, messages {chat.MESSAGE_TYPE}")
+    tokens = lambda h: sum(len((m["content"] or "").split()) for m in h or [])
+
+    def parent(own):
+        older = [(-len(h), client, i) for client, i, h in rows if h and own and len(h) < len(own) and own[: len(h)] == h]
+        return min(older)[1:] if older else (None, None)
+
+    found = {r.id: r for r in chat.link_threads(frame, ["client", "id"]).collect()}
+    assert len(found) == len(rows)
+    for client, i, h in rows:
+        r, p = found[i], parent(h)
+        assert (r.client, r.n_messages, r.prompt_tokens, r.parent_client, r.parent_id) == (client, len(h or []), tokens(h), *p)
+        assert r.known_tokens == (tokens(histories[p[1]]) if p[1] is not None else 0)
+    assert chat.link_threads(frame.limit(0), ["client", "id"]).count() == 0
