@@ -365,43 +365,50 @@ def chat_usage(requests: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def link_threads(requests: DataFrame, key: list[str], messages: str = "messages") -> DataFrame:
+def link_threads(requests: DataFrame, key: list[str], messages: str = "messages", reach: int = 4) -> DataFrame:
     """Find for each request the one whose message history it continues.
 
     Clients resend the whole history with each new message.  A request's
     parent is the one with the most messages among those whose messages are,
     in role and text, the first ones of this request; of several with the same
-    messages, the one with the smallest ``key``.  The result has the key
+    messages, the one with the smallest ``key``.  The result has a row for each request with the key
     columns, ``n_messages``, the parent's key as ``parent_<column>``,
     ``prompt_tokens`` of all texts and ``known_tokens`` of the parent's.
 
     Each beginning of a history is named by a digest that builds on the one
-    before it, so no text is shuffled, and there are as many digests as messages
-    in the requests.  Equal requests meet in partial aggregates.  A null role or
-    text equals only null; a request without messages has no parent and is
-    nobody's parent.
+    before it, so no text is shuffled.  Most parents are a few messages shorter:
+    the longest ``reach`` beginnings are looked up first, and only requests without a
+    parent among them look up twice as many shorter ones, and so on.  A null role or
+    text equals only null; a request without messages has no parent and is nobody's parent.
     """
     part = lambda text: F.coalesce(F.sha2(text.cast("binary"), 256), F.lit("-"))
-    begin = F.array().cast("array<struct<digest:string,tokens:bigint>>")
+    none = F.array().cast("array<struct<n:int,digest:binary,tokens:bigint>>")
 
     def add(done: Column, message: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
-        name = F.concat(F.coalesce(last["digest"], F.lit("")), part(message["role"]), part(message["content"]))
+        name = F.concat(F.coalesce(F.hex(last["digest"]), F.lit("")), part(message["role"]), part(message["content"]))
         tokens = F.coalesce(F.regexp_count(message["content"], F.lit(TOKEN)).cast("long"), F.lit(0))
-        return F.array_append(done, F.struct(F.sha2(name.cast("binary"), 256).alias("digest"), (F.coalesce(last["tokens"], F.lit(0)) + tokens).alias("tokens")))
-
-    histories = cut_lineage(requests.select(F.struct(*key).alias("_key"), F.aggregate(messages, begin, add).alias("_history")))
-    whole = F.try_element_at("_history", F.lit(-1))["digest"]
-    first = histories.groupBy(whole.alias("digest")).agg(F.min("_key").alias("_parent")).filter("digest IS NOT NULL")
-    beginnings = histories.select("_key", F.size("_history").alias("_size"), F.posexplode_outer("_history").alias("_at", "_begin"))
-    beginnings = beginnings.select("_key", "_size", (F.col("_at") + 1).alias("_n"), "_begin.*")
-    known = F.when((F.col("_n") < F.col("_size")) & F.col("_parent").isNotNull(), F.struct("_n", "_parent", "tokens"))
-    linked = beginnings.join(first, "digest", "left").groupBy("_key").agg(
-        F.greatest(F.max("_size"), F.lit(0)).alias("n_messages"), F.max(known).alias("_known"), F.coalesce(F.max("tokens"), F.lit(0)).alias("prompt_tokens")
-    )
-    return linked.select(
-        "_key.*", "n_messages", *[F.col(f"_known._parent.{c}").alias(f"parent_{c}") for c in key],
-        "prompt_tokens", F.coalesce("_known.tokens", F.lit(0)).alias("known_tokens"),
+        return F.array_append(done, F.struct(
+            (F.size(done) + 1).alias("n"), F.unhex(F.sha2(name.cast("binary"), 256)).alias("digest"), (F.coalesce(last["tokens"], F.lit(0)) + tokens).alias("tokens")
+        ))
+
+    histories = cut_lineage(requests.select(F.struct(*key).alias("_key"), F.aggregate(F.coalesce(messages, F.array()), none, add).alias("_history")))
+    whole = histories.select("_key", F.try_element_at("_history", F.lit(-1)).alias("_whole"))
+    first = cut_lineage(whole.filter("_whole IS NOT NULL").groupBy("_whole.digest").agg(F.min("_key").alias("_first")))
+    size = F.size("_history")
+    searching = histories.filter(size > 1).withColumn("_history", F.slice("_history", 1, size - 1))
+    parents = None
+    while parents is None or not searching.isEmpty():
+        nearest = F.slice("_history", F.greatest(size - reach + 1, F.lit(1)), reach)
+        begin = searching.select("_key", F.explode(nearest).alias("_begin")).select("_key", "_begin.*")
+        found = begin.join(first, "digest").groupBy("_key").agg(F.max(F.struct("n", "_first", "tokens")).alias("_parent"))
+        found = cut_lineage(found)
+        parents = found if parents is None else parents.union(found)
+        rest = searching.filter(size > reach).withColumn("_history", F.slice("_history", 1, size - reach))
+        searching, reach = cut_lineage(rest.join(found, "_key", "left_anti")), reach * 2
+    return whole.join(parents, "_key", "left").select(
+        "_key.*", F.coalesce("_whole.n", F.lit(0)).alias("n_messages"), *[F.col(f"_parent._first.{c}").alias(f"parent_{c}") for c in key],
+        F.coalesce("_whole.tokens", F.lit(0)).alias("prompt_tokens"), F.coalesce("_parent.tokens", F.lit(0)).alias("known_tokens"),
     )
 
 
