@@ -55,8 +55,8 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """The letters of all benchmark items in a row, and a sorted index of their q-grams.
 
-    For each item: its number, where it begins, where its last window begins, and the size and
-    most edits of its windows.
+    For each item: its number, where it begins, where its last window begins, the size and
+    most edits of its windows, and whether it is so short that only whole words count.
     """
 
     letters: np.ndarray
@@ -65,6 +65,7 @@ class BenchmarkIndex:
     lasts: np.ndarray
     sizes: np.ndarray
     budgets: np.ndarray
+    words: np.ndarray
     names: np.ndarray
     first: np.ndarray
     places: np.ndarray
@@ -73,7 +74,7 @@ class BenchmarkIndex:
     @staticmethod
     def build(texts: list[bytes], window: int, error_rate: float, shortest: int) -> BenchmarkIndex:
         plain = [normalised(np.frombuffer(text + b"\n", np.uint8))[0][:-1] for text in texts]
-        items = np.array([i for i, p in enumerate(plain) if len(p) >= max(shortest, Q)], np.int64)
+        items = np.array([i for i, p in enumerate(plain) if len(p) >= Q], np.int64)
         parts = [plain[i] for i in items]
         lengths = np.array([len(p) for p in parts], np.int64)
         begins = np.cumsum(lengths) - lengths
@@ -84,17 +85,17 @@ class BenchmarkIndex:
         order = np.argsort(codes, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[(codes * MULTIPLIER) >> np.uint64(64 - FILTER_BITS)] = True
-        budgets = np.minimum((sizes * error_rate).astype(np.int64), (sizes - Q) // Q)
+        budgets = np.where(sizes < shortest, 0, np.minimum((sizes * error_rate).astype(np.int64), (sizes - Q) // Q))
         names, first = np.unique(codes[order], return_index=True)
         letters = np.concatenate([np.zeros(0, np.uint8), *parts])
-        return BenchmarkIndex(letters, items, begins, begins + lengths - sizes, sizes, budgets, names, np.append(first, len(codes)), places[order], present)
+        return BenchmarkIndex(letters, items, begins, begins + lengths - sizes, sizes, budgets, sizes < shortest, names, np.append(first, len(codes)), places[order], present)
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         """The row of the item that holds each place."""
         return np.searchsorted(self.begins, places, "right") - 1
 
-    def regions(self, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows, by their place, that share enough q-grams with the text, and where their band starts in it."""
+    def shared(self, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every q-gram that the text shares with an item: its place in the text and in the letters."""
         codes = _codes(plain)
         if not len(self.names):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -103,10 +104,27 @@ class BenchmarkIndex:
         known = self.names[name] == codes[at]
         at, name = at[known], name[known]
         low, count = self.first[name], self.first[name + 1] - self.first[name]
-        hit = self.places[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+        return np.repeat(at, count), self.places[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+
+    def whole_words(self, plain: np.ndarray, at: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Short items that stand in the text without edits and as whole words, and where, from the shared q-grams."""
+        owner = self.owners(hit)
+        starts = (hit == self.begins[owner]) & (at + self.sizes[owner] <= len(plain))
+        at, owner = at[starts], owner[starts]
+        edge = np.concatenate([[True], plain <= 32, [True]])  # whether a word can begin at each place
+        same = edge[at] & edge[at + self.sizes[owner] + 1]
+        for i in range(int(self.sizes[owner].max(initial=0))):
+            inside = np.minimum(i, self.sizes[owner] - 1)
+            same &= plain[at + inside] == self.letters[self.begins[owner] + inside]
+        return owner[same], at[same]
+
+    def regions(self, at: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows, by their place, that share enough q-grams with the text, and where their band starts in it."""
+        if not len(hit):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         longest, total = int(self.sizes.max()), len(self.letters)
         step = total + longest  # keys of two bands are never within a window of each other
-        own = _distinct((np.repeat(at, count) - hit + total) // BAND * step + hit)
+        own = _distinct((at - hit + total) // BAND * step + hit)
         below = own - step  # bands overlap: each spans two steps
         key = _distinct(np.concatenate([own, below[np.searchsorted(own, below - longest) < np.searchsorted(own, below + longest)]]))
         owner = self.owners(key % step)
@@ -164,15 +182,18 @@ class BenchmarkIndex:
         ends = np.searchsorted(at, starts[1:] - 1)
         plain = plain.copy()
         plain[np.minimum(ends, len(plain) - 1)[ends < len(plain)]] = 10
-        place, start = self.regions(plain)
-        if not len(place):
+        shared, hit = self.shared(plain)
+        short = self.words[self.owners(hit)]
+        exact, exact_at = self.whole_words(plain, shared[short], hit[short])
+        place, start = self.regions(shared[~short], hit[~short])
+        if not len(place) and not len(exact):
             return []
         near = self.near(plain, place, start)
         place, start = place[near], start[near]
         edits, diagonal = self.align(plain, place, start)
         owner = self.owners(place)
         good = edits <= self.budgets[owner]
-        owner, edits, diagonal = owner[good], edits[good], diagonal[good]
+        owner, edits, diagonal = (np.concatenate(x) for x in ((owner[good], exact), (edits[good], np.zeros(len(exact), np.int64)), (diagonal[good], exact_at)))
         begin, end = at[np.maximum(diagonal, 0)], at[np.minimum(diagonal + self.sizes[owner], len(at)) - 1] + 1
         text = np.searchsorted(starts, (begin + end) // 2, "right") - 1
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -203,7 +224,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     Columns: ``key``, ``item``, ``start`` and ``end`` of the passage (code points, end exclusive) and
     ``edits``, the fewest edits of any matching window. A passage counts from ``window`` characters on, or
     as the whole item if that is shorter, with up to ``error_rate`` edits per character; case, punctuation and white
-    space don't count. Items under ``shortest`` characters, and null or empty texts, match nothing.
+    space don't count. Items under ``shortest`` characters match whole words without edits. Null or
+    empty texts match nothing, nor do items of fewer than eight letters, which any text may hold.
     """
     kinds = f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}"
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
